@@ -1,0 +1,22 @@
+import pytest
+
+from shoplens.operators import revenue
+from shoplens.sources.tables import RetailTables
+from tests.conftest import data_dir
+from tests.oracle import assert_same, duck
+
+CASES = [
+    (revenue.order_revenue, revenue.ORDER_REVENUE_SQL),
+    (revenue.executive_kpis, revenue.EXECUTIVE_KPIS_SQL),
+    (revenue.revenue_by_store, revenue.REVENUE_BY_STORE_SQL),
+    (revenue.revenue_by_channel, revenue.REVENUE_BY_CHANNEL_SQL),
+    (revenue.monthly_revenue_trend, revenue.MONTHLY_REVENUE_TREND_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, scale, report, sql):
+    root = data_dir(scale)
+    n = assert_same(report(RetailTables.from_parquet(spark, root)), duck(root), sql)
+    assert n > 0
