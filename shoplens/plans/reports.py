@@ -10,8 +10,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import funnel, inventory, performance, retention, returns, revenue, validation
-from shoplens.sources.tables import RetailTables
+from shoplens.operators import (
+    affinity,
+    approx,
+    facts,
+    funnel,
+    inventory,
+    performance,
+    retention,
+    returns,
+    revenue,
+    validation,
+)
+from shoplens.sources.tables import RetailTables, table_scan
 
 Report = Callable[[RetailTables], DataFrame]
 Job = Callable[[SparkSession, str], DataFrame]
@@ -97,3 +108,24 @@ returns_restocked = over_tables(inventory.returns_restocked)
 inventory_vs_sales = over_tables(inventory.inventory_vs_sales)
 inventory_running_flow = over_tables(inventory.inventory_running_flow)
 inventory_as_of = over_tables(inventory.inventory_as_of)
+
+# facts and scorecards
+customer_value_summary = over_tables(facts.customer_value_summary)
+store_scorecard = over_tables(facts.store_scorecard)
+product_scorecard = over_tables(facts.product_scorecard)
+monthly_kpi_trend = over_tables(facts.monthly_kpi_trend)
+segment_channel_revenue = over_tables(facts.segment_channel_revenue)
+cohort_revenue_retention = over_tables(facts.cohort_revenue_retention)
+delivery_lead_times = over_tables(facts.delivery_lead_times)
+duplicate_movement_report = over_tables(facts.duplicate_movement_report)
+
+# approximate reports and basket affinity
+approx_monthly_buyers = over_tables(approx.approx_monthly_buyers)
+approx_order_value_quantiles = over_tables(approx.approx_order_value_quantiles)
+approx_top_products = over_tables(approx.approx_top_products)
+product_pair_affinity = over_tables(affinity.product_pair_affinity)
+
+
+def order_headers_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Full read of the order_headers table: every column, every row, as stored."""
+    return table_scan(spark, root, "order_headers")

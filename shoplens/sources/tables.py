@@ -68,6 +68,8 @@ def csv_ingest(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")
         .csv(path)
     )
