@@ -12,31 +12,31 @@ def global_rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = DE
     """Add ``rank() OVER (ORDER BY value DESC NULLS LAST)`` without a single-task window.
 
     A plain unpartitioned window sends every row to one task. Here rows are
-    split into value ranges taken from approximate quantiles; any monotone
-    split is exact, because equal values always share a range. Each range is
-    ranked on its own and shifted by the number of rows in higher ranges.
-    Only the per-range counts (at most ``buckets + 1`` rows) meet in one place,
-    so they are broadcast. Nulls rank after all values, as one tie.
+    split into value ranges cut at approximate quantiles; any monotone split
+    is exact, because equal values always fall in the same range. Each range
+    is ranked on its own and shifted by the number of rows in higher ranges.
+
+    The cut points are one array of ``buckets - 1`` values, taken by a scalar
+    subquery of the same plan; the per-range row counts (at most
+    ``buckets + 1`` rows) are broadcast. Both sizes are fixed by ``buckets``.
+    Nulls rank after all values, as one tie.
     """
     as_double = F.col(value).cast("double")
-    bounds = df.select(as_double.alias("v")).where(F.col("v").isNotNull()).approxQuantile(
-        "v", [i / buckets for i in range(1, buckets)], 1.0 / (10 * buckets)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.select(F.percentile_approx(as_double, probs, 10 * buckets)).scalar()
+    null_range = -1
+    position = F.size(F.filter(F.col("_cuts"), lambda c: c <= as_double))
+    keyed = (
+        df.withColumn("_cuts", F.coalesce(cuts, F.array().cast("array<double>")))
+        .withColumn("_range", F.when(F.col(value).isNull(), F.lit(null_range)).otherwise(position))
+        .drop("_cuts")
     )
-    bounds = sorted(set(bounds))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(as_double >= F.lit(b), 1).otherwise(0)
-    # Null values go to their own range above the top one, which ranks last.
-    null_bucket = -1
-    keyed = df.withColumn("_range", F.when(F.col(value).isNull(), F.lit(null_bucket)).otherwise(bucket))
-
     counts = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # The null range sorts after every value range.
-    order = Window.orderBy(F.when(F.col("_range") == null_bucket, 1).otherwise(0), F.desc("_range")).rowsBetween(
+    # Ranges in rank order: highest values first, the null range last.
+    higher_first = Window.orderBy(F.when(F.col("_range") == null_range, 1).otherwise(0), F.desc("_range")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
-
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(higher_first), F.lit(0)).alias("_offset"))
     local = F.rank().over(Window.partitionBy("_range").orderBy(F.desc(value)))
     return (
         keyed.join(F.broadcast(offsets), "_range", "inner")

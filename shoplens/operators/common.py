@@ -23,6 +23,10 @@ def line_totals_per_order(t: RetailTables) -> DataFrame:
     ``net_revenue`` and ``total_discount`` skip nulls and are null when every
     value is null. Orphan lines (unknown order) are kept here; joins drop them.
     """
+    return t.shared("line_totals_per_order", lambda: _build_line_totals_per_order(t))
+
+
+def _build_line_totals_per_order(t: RetailTables) -> DataFrame:
     return t.order_items.groupBy("order_id").agg(
         F.sum("line_amount").alias("net_revenue"),
         F.sum("discount").alias("total_discount"),
@@ -42,6 +46,10 @@ def order_revenue_base(t: RetailTables) -> DataFrame:
 
 def refunds_per_order(t: RetailTables) -> DataFrame:
     """Per ``order_id``: return rows and refunds of returns that reach a known line."""
+    return t.shared("refunds_per_order", lambda: _build_refunds_per_order(t))
+
+
+def _build_refunds_per_order(t: RetailTables) -> DataFrame:
     lines = t.order_items.select("order_item_id", "order_id")
     per_line = t.item_returns.groupBy("order_item_id").agg(
         count_rows().alias("returns"), F.sum("refund_amount").alias("refunds")
@@ -55,6 +63,10 @@ def refunds_per_order(t: RetailTables) -> DataFrame:
 
 def returns_per_product(t: RetailTables) -> DataFrame:
     """Per ``product_id`` of the returned line: return rows and refunds."""
+    return t.shared("returns_per_product", lambda: _build_returns_per_product(t))
+
+
+def _build_returns_per_product(t: RetailTables) -> DataFrame:
     lines = t.order_items.select("order_item_id", "product_id")
     per_line = t.item_returns.groupBy("order_item_id").agg(
         count_rows().alias("returns"), F.sum("refund_amount").alias("refunds")
@@ -68,6 +80,10 @@ def returns_per_product(t: RetailTables) -> DataFrame:
 
 def sales_per_product(t: RetailTables) -> DataFrame:
     """Per ``product_id`` of order_items: units (sum of quantity) and revenue (sum of line_amount)."""
+    return t.shared("sales_per_product", lambda: _build_sales_per_product(t))
+
+
+def _build_sales_per_product(t: RetailTables) -> DataFrame:
     return t.order_items.groupBy("product_id").agg(
         F.sum("quantity").alias("units"),
         F.sum("line_amount").alias("revenue"),

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import facts, funnel, inventory, performance, retention, returns, revenue
+from shoplens.operators import common, facts, funnel, inventory, performance, retention, returns, revenue
 from shoplens.plans.storage import output_dir, row_counts, table_path, write_table
 from shoplens.sources.tables import RetailTables
 
@@ -60,15 +60,32 @@ REPORTS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
+# Intermediates that many reports share; the refresh stores each once and serves it to every report.
+SHARED_BLOCKS: dict[str, Callable[[RetailTables], DataFrame]] = {
+    "line_totals_per_order": common.line_totals_per_order,
+    "refunds_per_order": common.refunds_per_order,
+    "sales_per_product": common.sales_per_product,
+    "returns_per_product": common.returns_per_product,
+}
+
+
 def refresh_reporting_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every report in :data:`REPORTS` as a table under ``target``; return their row counts.
 
-    Each report is planned and written as its own job over the stored tables,
-    reading only the columns it needs. Each table is overwritten, so a rerun
-    replaces the previous refresh.
+    The per-order and per-product aggregates in :data:`SHARED_BLOCKS` are
+    written once under ``_shared/`` and read back, so the order lines are
+    aggregated once for the whole refresh instead of once per report, and
+    every report's lineage starts at a stored table. Each table is
+    overwritten, so a rerun replaces the previous refresh.
     """
     target = output_dir(spark, target, "refresh_reporting_tables")
     tables = RetailTables.from_parquet(spark, source)
+    stored = {}
+    for name, build in SHARED_BLOCKS.items():
+        path = table_path(target, f"_shared/{name}")
+        write_table(build(tables), path)
+        stored[name] = spark.read.parquet(path)
+    tables = tables.with_shared(**stored)
     written = {}
     for name, report in REPORTS.items():
         written[name] = table_path(target, name)

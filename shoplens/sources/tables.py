@@ -8,6 +8,7 @@ columns and pushes filters into each Parquet scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -90,6 +91,7 @@ class RetailTables:
         self._spark = spark
         self._root = root
         self._frames: dict[str, DataFrame] = dict(frames)
+        self._shared: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, root: str) -> RetailTables:
@@ -103,9 +105,24 @@ class RetailTables:
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> RetailTables:
-        """A copy of this bundle with some tables swapped for other DataFrames."""
+        """A copy of this bundle with some tables swapped for other DataFrames (shared blocks dropped)."""
         return RetailTables(spark=self._spark, root=self._root, **{**self._frames, **frames})
 
+    def with_shared(self, **blocks: DataFrame) -> RetailTables:
+        """A copy of this bundle that serves the named intermediate results from ``blocks``.
+
+        Reports build shared intermediates (for example the line totals per
+        order) through :meth:`shared`; a job that runs many reports can compute
+        each block once, store it, and pass the stored table here.
+        """
+        out = RetailTables(spark=self._spark, root=self._root, **self._frames)
+        out._shared = {**self._shared, **blocks}
+        return out
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The intermediate ``name``: a block given to :meth:`with_shared`, else ``build()``."""
+        return self._shared[name] if name in self._shared else build()
+
     @property
     def customers(self) -> DataFrame:
         return self.table("customers")

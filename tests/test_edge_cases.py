@@ -234,3 +234,16 @@ def test_results_survive_repartitioning(spark, partitions):
     )
     assert sorted(rows(retention.cohort_retention(t))) == sorted(rows(retention.cohort_retention(shuffled)))
     assert rows(revenue.executive_kpis(t)) == rows(revenue.executive_kpis(shuffled))
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_global_rank_matches_plain_rank(spark, buckets):
+    from pyspark.sql import Window
+
+    from shoplens.functions.ranking import global_rank_desc
+
+    values = [5, 5, 3, None, 9, 9, 9, 1, 0, -2, None, 3, 7] * 3
+    df = spark.createDataFrame([(i, None if v is None else D(v)) for i, v in enumerate(values)], "k int, v decimal(38,2)")
+    want = {r.k: r.r for r in df.select("k", F.rank().over(Window.orderBy(F.desc("v"))).alias("r")).collect()}
+    got = {r.k: r.r for r in global_rank_desc(df, "v", "r", buckets=buckets).collect()}
+    assert got == want

@@ -86,3 +86,14 @@ def test_merge_restart_after_a_stop_rebuilds_the_same_version(spark, tmp_path):
     store.merge(1, parts[1])
     want = normalise(tuple(r) for r in facts.order_facts(t).collect())
     assert normalise(tuple(r) for r in store.current().collect()) == want
+
+
+def test_refresh_writes_every_report_equal_to_the_lazy_report(spark, tmp_path):
+    from shoplens.plans import refresh
+
+    counts = {r.table_name: r.rows for r in refresh.refresh_reporting_tables(spark, data_dir("odd"), str(tmp_path)).collect()}
+    assert set(counts) == set(refresh.REPORTS)
+    t = RetailTables.from_parquet(spark, data_dir("odd"))
+    for name in ("executive_kpis", "order_facts", "product_return_risk", "store_scorecard", "monthly_kpi_trend"):
+        stored = normalise(tuple(r) for r in spark.read.parquet(str(tmp_path / name)).collect())
+        assert stored == normalise(tuple(r) for r in refresh.REPORTS[name](t).collect()), name
