@@ -3,12 +3,16 @@
 A batch holds new rows of order_headers, order_items, item_returns and
 shipments, in any split: orders can arrive weeks late, and lines or returns
 can arrive before their order. Every batch is first stored under its own
-``batch_id`` folder, then the facts of the orders it touches are recomputed
-from everything stored so far and swapped into a new version of the table.
-A version becomes current only when its commit marker is written, so a run
-stopped part-way leaves the previous version current and a rerun of the
-batch rebuilds the same version from the same inputs. Replaying a committed
-batch changes nothing.
+``batch_id`` folder. Then the facts of the orders it touches are recomputed
+from everything stored so far.
+
+The fact table is laid out by order month, and each version rewrites only the
+months that hold a touched order; a manifest maps every month to the version
+folder that holds its current rows. A version becomes current when its
+manifest is written, so a run stopped part-way leaves the previous version
+current, and a rerun of the batch rebuilds the same version from the same
+stored inputs. Replaying a committed batch changes nothing. Older version
+folders are left in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from shoplens.functions.measures import month_label
 from shoplens.operators.facts import order_facts
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import RetailTables
@@ -32,6 +37,8 @@ MERGED_TABLES: dict[str, str | None] = {
     "shipments": None,
 }
 
+MANIFEST_SCHEMA = T.StructType([T.StructField("order_month", T.StringType()), T.StructField("version", T.LongType())])
+
 
 class OrderFactsStore:
     """An order fact table under ``root`` that accepts batches with :meth:`merge`."""
@@ -43,25 +50,39 @@ class OrderFactsStore:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _committed(self) -> list[int]:
+    def _manifests(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(self._path("commits")).select("batch_id").distinct().collect()
+            return self.spark.read.parquet(self._path("manifest"))
         except AnalysisException:
-            return []
-        return sorted(r.batch_id for r in rows)
+            return None
 
     def current_version(self) -> int | None:
         """The batch id of the current table version, or None before the first merge."""
-        done = self._committed()
-        return done[-1] if done else None
+        manifests = self._manifests()
+        if manifests is None:
+            return None
+        return manifests.agg(F.max("v")).head()[0]
 
-    def current(self) -> DataFrame:
-        """The current order fact table."""
+    def _month_versions(self) -> dict[str, int]:
+        """Month -> version folder holding that month's current rows (one entry per calendar month)."""
         version = self.current_version()
         if version is None:
-            empty = order_facts(RetailTables(**{n: self.spark.createDataFrame([], SCHEMAS[n]) for n in MERGED_TABLES}))
-            return empty
-        return self.spark.read.parquet(self._path("facts", f"v={version}"))
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._path("manifest", f"v={version}")).collect()
+        return {r.order_month: r.version for r in rows}
+
+    def _month_paths(self, months: dict[str, int]) -> list[str]:
+        return [self._path("facts", f"v={v}", f"order_month={m}") for m, v in sorted(months.items())]
+
+    def _empty_facts(self) -> DataFrame:
+        return order_facts(RetailTables(**{n: self.spark.createDataFrame([], SCHEMAS[n]) for n in MERGED_TABLES}))
+
+    def current(self) -> DataFrame:
+        """The current order fact table."""
+        paths = self._month_paths(self._month_versions())
+        if not paths:
+            return self._empty_facts()
+        return self.spark.read.schema(self._empty_facts().schema).parquet(*paths)
 
     def _stored(self, name: str, upto: int) -> DataFrame:
         base = self._path("inputs", name)
@@ -81,31 +102,51 @@ class OrderFactsStore:
 
         Batch ids must grow: each version is built on the latest committed one.
         """
-        done = self._committed()
-        if batch_id in done:
-            return False
-        if done and batch_id < done[-1]:
-            raise ValueError(f"batch {batch_id} is older than committed batch {done[-1]}")
+        current = self.current_version()
+        if current is not None and batch_id <= current:
+            if batch_id == current or self._is_committed(batch_id):
+                return False
+            raise ValueError(f"batch {batch_id} is older than committed batch {current}")
         for name in MERGED_TABLES:
             self._store_batch(name, batch_id, batch.table(name))
 
         stored = {name: self._stored(name, batch_id) for name in MERGED_TABLES}
         touched = self._touched_orders(batch_id, stored["order_items"])
+        headers = stored["order_headers"].join(touched, "order_id", "left_semi")
         recomputed = order_facts(
             RetailTables(
-                order_headers=stored["order_headers"].join(touched, "order_id", "left_semi"),
+                order_headers=headers,
                 order_items=stored["order_items"].join(touched, "order_id", "left_semi"),
                 item_returns=stored["item_returns"],
                 shipments=stored["shipments"].join(touched, "order_id", "left_semi"),
             )
-        )
-        previous = self.current()
-        merged = previous.join(touched, "order_id", "left_anti").unionByName(recomputed)
-        merged.write.mode("overwrite").parquet(self._path("facts", f"v={batch_id}"))
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        marker.write.mode("overwrite").parquet(self._path("commits", f"part={batch_id}"))
+        ).withColumn("order_month", month_label("order_datetime"))
+        # The calendar months holding touched orders: a short list, one value per month.
+        months = [r.order_month for r in headers.select(month_label("order_datetime").alias("order_month")).distinct().collect()]
+
+        versions = self._month_versions()
+        kept_paths = self._month_paths({m: versions[m] for m in months if m in versions})
+        if kept_paths:
+            kept = (
+                self.spark.read.option("basePath", self._path("facts"))
+                .parquet(*kept_paths)
+                .drop("v")
+                .join(touched, "order_id", "left_anti")
+            )
+            rows = kept.unionByName(recomputed)
+        else:
+            rows = recomputed
+        rows.write.mode("overwrite").partitionBy("order_month").parquet(self._path("facts", f"v={batch_id}"))
+
+        versions.update({m: batch_id for m in months})
+        manifest = self.spark.createDataFrame(sorted(versions.items()), MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("overwrite").parquet(self._path("manifest", f"v={batch_id}"))
         return True
 
+    def _is_committed(self, batch_id: int) -> bool:
+        manifests = self._manifests()
+        return manifests is not None and manifests.where(F.col("v") == batch_id).count() > 0
+
     def _store_batch(self, name: str, batch_id: int, df: DataFrame) -> None:
         path = self._path("inputs", name, f"batch_id={batch_id}")
         df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)

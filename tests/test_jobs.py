@@ -82,6 +82,7 @@ def test_merge_restart_after_a_stop_rebuilds_the_same_version(spark, tmp_path):
     store.merge(0, parts[0])
     # A stop after the inputs of batch 1 were stored but before its commit: the inputs are there, no marker.
     store._store_batch("order_headers", 1, parts[1].order_headers)
+    store._store_batch("order_items", 1, parts[1].order_items)
     assert store.current_version() == 0
     store.merge(1, parts[1])
     want = normalise(tuple(r) for r in facts.order_facts(t).collect())
@@ -97,3 +98,18 @@ def test_refresh_writes_every_report_equal_to_the_lazy_report(spark, tmp_path):
     for name in ("executive_kpis", "order_facts", "product_return_risk", "store_scorecard", "monthly_kpi_trend"):
         stored = normalise(tuple(r) for r in spark.read.parquet(str(tmp_path / name)).collect())
         assert stored == normalise(tuple(r) for r in refresh.REPORTS[name](t).collect()), name
+
+
+def test_merge_rewrites_only_touched_months(spark, tmp_path):
+    t = RetailTables.from_parquet(spark, data_dir("sf0.001"))
+    h = t.order_headers
+    early, late = h.where(F.col("order_datetime") < "2024-01-01"), h.where(F.col("order_datetime") >= "2024-01-01")
+    items = t.order_items.join(early.select("order_id"), "order_id", "left_semi")
+    empty = {n: t.table(n).where(F.lit(False)) for n in ("order_items", "item_returns", "shipments")}
+    store = OrderFactsStore(spark, str(tmp_path))
+    store.merge(0, RetailTables(order_headers=early, **{**empty, "order_items": items}))
+    store.merge(1, RetailTables(order_headers=late, **empty))
+    months_v1 = os.listdir(tmp_path / "facts" / "v=1")
+    assert all(m >= "order_month=2024-01" for m in months_v1 if m.startswith("order_month="))
+    want = facts.order_facts(RetailTables(order_headers=h, order_items=items, **{n: empty[n] for n in ("item_returns", "shipments")}))
+    assert normalise(tuple(r) for r in store.current().collect()) == normalise(tuple(r) for r in want.collect())
