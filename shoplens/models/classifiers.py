@@ -48,11 +48,15 @@ CUSTOMER_NUMERIC = (
     "recency_days",
     "tenure_days",
     "avg_order_value",
+    "orders_365d",
+    "revenue_180d",
+    "mean_gap_days",
+    "recency_over_gap",
 )
 CUSTOMER_CATEGORICAL = ("segment",)
 
 
-def _gbt_pipeline(numeric: tuple[str, ...], categorical: tuple[str, ...], seed: int) -> Pipeline:
+def _gbt_pipeline(numeric: tuple[str, ...], categorical: tuple[str, ...], seed: int, depth: int = 5) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
         for c in categorical
@@ -61,7 +65,7 @@ def _gbt_pipeline(numeric: tuple[str, ...], categorical: tuple[str, ...], seed:
         inputCols=[*numeric, *[f"{c}_idx" for c in categorical]], outputCol="features", handleInvalid="keep"
     )
     gbt = GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, stepSize=0.1, maxBins=64, seed=seed
+        labelCol="label", featuresCol="features", maxIter=40, maxDepth=depth, stepSize=0.1, maxBins=64, seed=seed
     )
     return Pipeline(stages=[*indexers, assembler, gbt])
 
@@ -120,6 +124,6 @@ def customer_churn_model(t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF,
     scored, and the held-out fifth gives an honest quality estimate.
     """
     population = churn_population(t, cutoff).fillna(-1.0, subset=list(CUSTOMER_NUMERIC))
-    model = _gbt_pipeline(CUSTOMER_NUMERIC, CUSTOMER_CATEGORICAL, seed).fit(population.where(~F.col("held_out")))
+    model = _gbt_pipeline(CUSTOMER_NUMERIC, CUSTOMER_CATEGORICAL, seed, depth=3).fit(population.where(~F.col("held_out")))
     scored = model.transform(population)
     return scored.select("customer_id", _probability(scored).alias("churn_probability"))

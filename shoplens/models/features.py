@@ -92,8 +92,21 @@ def customer_history(t: RetailTables, cutoff: dt.datetime) -> DataFrame:
             F.count(F.when(F.col("order_datetime") >= cutoff_literal(cutoff - dt.timedelta(days=180)), 1))
             .cast("double")
             .alias("orders_180d"),
+            F.count(F.when(F.col("order_datetime") >= cutoff_literal(cutoff - dt.timedelta(days=365)), 1))
+            .cast("double")
+            .alias("orders_365d"),
+            F.coalesce(
+                F.sum(
+                    F.when(
+                        F.col("order_datetime") >= cutoff_literal(cutoff - dt.timedelta(days=180)), F.col("net_revenue")
+                    )
+                ).cast("double"),
+                F.lit(0.0),
+            ).alias("revenue_180d"),
         )
         .withColumn("recency_days", days_before("last_order_at"))
         .withColumn("tenure_days", days_before("first_order_at"))
         .withColumn("avg_order_value", F.col("revenue") / F.col("orders"))
+        .withColumn("mean_gap_days", F.when(F.col("orders") > 1, (F.col("tenure_days") - F.col("recency_days")) / (F.col("orders") - 1)))
+        .withColumn("recency_over_gap", F.col("recency_days") / F.greatest(F.col("mean_gap_days"), F.lit(1.0)))
     )
