@@ -7,7 +7,7 @@ task ships a fixed-size sketch instead of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.measures import count_rows, month_label
@@ -51,13 +51,13 @@ def approx_top_products(t: RetailTables, min_share_pct: float = TOP_PRODUCT_MIN_
 
     The counts are exact: a count per product is combined map-side down to one
     row per product and task, which is cheaper than any sketch here and
-    needs no error budget. The grand total is a window over those per-product
-    rows, whose number is bounded by the catalogue.
+    needs no error budget. The grand total is a scalar subquery over the same
+    per-product counts, so no task ever holds all products at once.
     """
     per_product = (
         t.order_items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(count_rows().alias("lines"))
     )
-    total = F.sum("lines").over(Window.partitionBy())
+    total = per_product.select(F.sum("lines")).scalar()
     return (
         per_product.withColumn("_total", total)
         .where(F.col("lines") * F.lit(100.0) >= F.col("_total") * F.lit(min_share_pct))

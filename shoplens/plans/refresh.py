@@ -32,6 +32,8 @@ REPORTS: dict[str, Callable[[RetailTables], DataFrame]] = {
     "cohort_retention": retention.cohort_retention,
     "retention_by_segment": retention.retention_by_segment,
     "ltv_by_segment": retention.ltv_by_segment,
+    "cohort_revenue_retention": facts.cohort_revenue_retention,
+    "segment_channel_revenue": facts.segment_channel_revenue,
     "product_revenue": performance.product_revenue,
     "product_revenue_rank": performance.product_revenue_rank,
     "top_products_per_category": performance.top_products_per_category,
@@ -52,6 +54,8 @@ REPORTS: dict[str, Callable[[RetailTables], DataFrame]] = {
     "returns_restocked": inventory.returns_restocked,
     "inventory_vs_sales": inventory.inventory_vs_sales,
     "inventory_running_flow": inventory.inventory_running_flow,
+    "inventory_as_of": inventory.inventory_as_of,
+    "delivery_lead_times": facts.delivery_lead_times,
     "order_facts": facts.order_facts,
     "customer_value_summary": facts.customer_value_summary,
     "store_scorecard": facts.store_scorecard,
