@@ -57,32 +57,52 @@ CUSTOMER_CATEGORICAL = ("segment",)
 
 
 def _gbt_pipeline(numeric: tuple[str, ...], categorical: tuple[str, ...], seed: int, depth: int = 5) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in categorical
-    ]
+    # One indexer over all category columns counts their values in a single pass.
+    indexer = StringIndexer(
+        inputCols=list(categorical),
+        outputCols=[f"{c}_idx" for c in categorical],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     assembler = VectorAssembler(
         inputCols=[*numeric, *[f"{c}_idx" for c in categorical]], outputCol="features", handleInvalid="keep"
     )
     gbt = GBTClassifier(
         labelCol="label", featuresCol="features", maxIter=40, maxDepth=depth, stepSize=0.1, maxBins=64, seed=seed
     )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def _probability(scored: DataFrame) -> F.Column:
     return vector_to_array(scored["probability"])[1]
 
 
-def return_risk_model(t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF, seed: int = 7) -> DataFrame:
+def _staged(df: DataFrame, stage_dir: str | None) -> DataFrame:
+    """``df`` written once to ``stage_dir`` and read back, or ``df`` itself when no folder is given.
+
+    Fitting reads its input several times (category counts, bin bounds, one
+    pass per tree level); a stored copy keeps those passes from re-running the
+    feature joins and cuts the lineage, so a lost executor re-reads files
+    instead of recomputing the joins.
+    """
+    if not stage_dir:
+        return df
+    df.write.mode("overwrite").parquet(stage_dir)
+    return df.sparkSession.read.parquet(stage_dir)
+
+
+def return_risk_model(
+    t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF, seed: int = 7, stage_dir: str | None = None
+) -> DataFrame:
     """Return probability of every line of a known order placed on or after ``cutoff``.
 
     The label of a line is whether any return names it. The model is fitted
     on lines of orders before ``cutoff`` with features of the line, its order
     (not its status) and its product; returns data never enters a feature.
+    With ``stage_dir`` the labelled lines are stored there once before fitting.
     """
     returned = t.item_returns.select("order_item_id").distinct().withColumn("label", F.lit(1.0))
-    lines = line_features(t).join(returned, "order_item_id", "left").fillna({"label": 0.0})
+    lines = _staged(line_features(t).join(returned, "order_item_id", "left").fillna({"label": 0.0}), stage_dir)
     train = lines.where(F.col("order_datetime") < cutoff_literal(cutoff))
     score = lines.where(F.col("order_datetime") >= cutoff_literal(cutoff))
     # Trees take no missing values; -1 stands for unknown (no valid value here is negative but the amounts,
@@ -116,14 +136,17 @@ def churn_population(t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF) -> D
     )
 
 
-def customer_churn_model(t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF, seed: int = 11) -> DataFrame:
+def customer_churn_model(
+    t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF, seed: int = 11, stage_dir: str | None = None
+) -> DataFrame:
     """Churn probability of every customer who ordered before ``cutoff`` (guest account excluded).
 
     Features use only orders and lines before ``cutoff`` and the customers row.
     The model is fitted on four fifths of the customers; every customer is
-    scored, and the held-out fifth gives an honest quality estimate.
+    scored, and the held-out fifth gives an honest quality estimate. With
+    ``stage_dir`` the customer features are stored there once before fitting.
     """
-    population = churn_population(t, cutoff).fillna(-1.0, subset=list(CUSTOMER_NUMERIC))
+    population = _staged(churn_population(t, cutoff), stage_dir).fillna(-1.0, subset=list(CUSTOMER_NUMERIC))
     model = _gbt_pipeline(CUSTOMER_NUMERIC, CUSTOMER_CATEGORICAL, seed, depth=3).fit(population.where(~F.col("held_out")))
     scored = model.transform(population)
     return scored.select("customer_id", _probability(scored).alias("churn_probability"))

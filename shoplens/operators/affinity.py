@@ -22,10 +22,10 @@ def product_pair_affinity(t: RetailTables, min_orders: int = MIN_ORDERS) -> Data
     before they are joined with themselves on ``order_id``; the number of
     candidate pairs a basket yields is bounded by its frequent products, not by
     the data. Each unordered pair is counted once (``a < b``) and then
-    mirrored.
+    mirrored. ``N`` is a scalar subquery, so the report stays one job.
     """
     items = t.order_items
-    n_baskets = items.select("order_id").distinct().count()
+    n_baskets = items.select(F.count_distinct("order_id").cast("double")).scalar()
     baskets = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(count_rows().alias("baskets"))
     frequent = support.where(F.col("baskets") >= min_orders).select("product_id")
@@ -55,7 +55,7 @@ def product_pair_affinity(t: RetailTables, min_orders: int = MIN_ORDERS) -> Data
             "product_b",
             "orders_both",
             confidence.alias("confidence"),
-            (confidence / (F.col("baskets_b").cast("double") / F.lit(float(n_baskets)))).alias("lift"),
+            (confidence / (F.col("baskets_b").cast("double") / n_baskets)).alias("lift"),
         )
     )
 

@@ -10,10 +10,11 @@ from shoplens.sources.tables import RetailTables
 
 
 def return_risk_model(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Train on lines before the cut-off, write the scored later lines and return them as stored."""
+    """Store the labelled lines, train on those before the cut-off, write the scored later lines and return them."""
     target = output_dir(spark, target, "return_risk_model")
     path = table_path(target, "scored_lines")
-    write_table(classifiers.return_risk_model(RetailTables.from_parquet(spark, root)), path)
+    stage = table_path(target, "_labelled_lines")
+    write_table(classifiers.return_risk_model(RetailTables.from_parquet(spark, root), stage_dir=stage), path)
     return spark.read.parquet(path)
 
 
@@ -21,7 +22,8 @@ def customer_churn_model(spark: SparkSession, root: str, target: str | None = No
     """Train the churn model, write every customer's churn probability and return it as stored."""
     target = output_dir(spark, target, "customer_churn_model")
     path = table_path(target, "churn_scores")
-    write_table(classifiers.customer_churn_model(RetailTables.from_parquet(spark, root)), path)
+    stage = table_path(target, "_customer_features")
+    write_table(classifiers.customer_churn_model(RetailTables.from_parquet(spark, root), stage_dir=stage), path)
     return spark.read.parquet(path)
 
 
