@@ -21,8 +21,10 @@ def product_pair_affinity(t: RetailTables, min_orders: int = MIN_ORDERS) -> Data
     baskets are first cut down to frequent products (the Apriori bound)
     before they are joined with themselves on ``order_id``; the number of
     candidate pairs a basket yields is bounded by its frequent products, not by
-    the data. Each unordered pair is counted once (``a < b``) and then
-    mirrored. ``N`` is a scalar subquery, so the report stays one job.
+    the data, and the pairs are summed per task before they shuffle. A basket
+    far larger than the rest is a skewed join partition, which adaptive
+    execution splits over several tasks. Each unordered pair is counted once
+    (``a < b``) and then mirrored. ``N`` is a scalar subquery, so the report stays one job.
     """
     items = t.order_items
     n_baskets = items.select(F.count_distinct("order_id").cast("double")).scalar()

@@ -15,9 +15,10 @@ def _auc(df, score):
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label").evaluate(df)
 
 
-def test_churn_model_quality_on_held_out_customers(spark):
+def test_churn_model_quality_on_held_out_customers(spark, tmp_path):
     t = RetailTables.from_parquet(spark, data_dir("sf0.01"))
-    scores = classifiers.customer_churn_model(t)
+    # Fitted from a stored copy of the features, as the scoring job does.
+    scores = classifiers.customer_churn_model(t, stage_dir=str(tmp_path / "features"))
     population = classifiers.churn_population(t).select("customer_id", "label", "held_out")
     joined = scores.join(population, "customer_id", "inner")
     assert scores.count() == population.count() == joined.count()
