@@ -136,7 +136,11 @@ class OrderFactsStore:
             rows = kept.unionByName(recomputed)
         else:
             rows = recomputed
-        rows.write.mode("overwrite").partitionBy("order_month").parquet(self._path("facts", f"v={batch_id}"))
+        # Range partitions on (month, order) give each task one or two months, so a version holds a few
+        # files per month however many tasks built it, and a month far larger than the rest is still split
+        # over several tasks by order id.
+        laid_out = rows.repartitionByRange("order_month", "order_id")
+        laid_out.write.mode("overwrite").partitionBy("order_month").parquet(self._path("facts", f"v={batch_id}"))
 
         versions.update({m: batch_id for m in months})
         manifest = self.spark.createDataFrame(sorted(versions.items()), MANIFEST_SCHEMA)
