@@ -41,11 +41,17 @@ def product_pair_affinity(t: RetailTables, min_orders: int = MIN_ORDERS) -> Data
         .agg(count_rows().alias("orders_both"))
         .where(F.col("orders_both") >= min_orders)
     )
-    both_ways = pairs.unionByName(
-        pairs.select(
-            F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "orders_both"
-        )
-    )
+    # Both orientations of each counted pair from one pass over the counts.
+    both_ways = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("product_a"), F.col("product_b"), F.col("orders_both")),
+                F.struct(
+                    F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), F.col("orders_both")
+                ),
+            )
+        ).alias("pair")
+    ).select("pair.*")
     sup_a = support.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"))
     sup_b = support.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b"))
     confidence = F.col("orders_both").cast("double") / F.col("baskets_a")
