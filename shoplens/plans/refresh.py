@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,25 +74,41 @@ SHARED_BLOCKS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
-def refresh_reporting_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+# Reports written at the same time. Each write is its own Spark job; running a few together keeps the
+# executors busy while a small report's job waits on its last tasks.
+PARALLEL_WRITES = 4
+
+
+def _write_all(builds: dict[str, Callable[[], DataFrame]], paths: dict[str, str], workers: int) -> None:
+    """Write ``builds[name]()`` to ``paths[name]`` for every name, ``workers`` jobs at a time."""
+    if workers <= 1:
+        for name, build in builds.items():
+            write_table(build(), paths[name])
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        pending = [pool.submit(lambda n=name, b=build: write_table(b(), paths[n])) for name, build in builds.items()]
+        for done in pending:
+            done.result()
+
+
+def refresh_reporting_tables(
+    spark: SparkSession, source: str, target: str | None = None, parallel_writes: int = PARALLEL_WRITES
+) -> DataFrame:
     """Write every report in :data:`REPORTS` as a table under ``target``; return their row counts.
 
     The per-order and per-product aggregates in :data:`SHARED_BLOCKS` are
     written once under ``_shared/`` and read back, so the order lines are
     aggregated once for the whole refresh instead of once per report, and
-    every report's lineage starts at a stored table. Each table is
+    every report's lineage starts at a stored table. Up to
+    ``parallel_writes`` tables are written at the same time. Each table is
     overwritten, so a rerun replaces the previous refresh.
     """
     target = output_dir(spark, target, "refresh_reporting_tables")
     tables = RetailTables.from_parquet(spark, source)
-    stored = {}
-    for name, build in SHARED_BLOCKS.items():
-        path = table_path(target, f"_shared/{name}")
-        write_table(build(tables), path)
-        stored[name] = spark.read.parquet(path)
-    tables = tables.with_shared(**stored)
-    written = {}
-    for name, report in REPORTS.items():
-        written[name] = table_path(target, name)
-        write_table(report(tables), written[name])
+    tables.resolve_all()
+    shared_paths = {name: table_path(target, f"_shared/{name}") for name in SHARED_BLOCKS}
+    _write_all({name: (lambda b=build: b(tables)) for name, build in SHARED_BLOCKS.items()}, shared_paths, parallel_writes)
+    tables = tables.with_shared(**{name: spark.read.parquet(path) for name, path in shared_paths.items()})
+    written = {name: table_path(target, name) for name in REPORTS}
+    _write_all({name: (lambda r=report: r(tables)) for name, report in REPORTS.items()}, written, parallel_writes)
     return row_counts(spark, written, "rows")

@@ -104,6 +104,13 @@ class RetailTables:
             self._frames[name] = read_table(self._spark, self._root, name)
         return self._frames[name]
 
+    def resolve_all(self) -> RetailTables:
+        """Load every table now, so threads running reports over this bundle only read it."""
+        for name in TABLE_NAMES:
+            if name in self._frames or (self._spark is not None and self._root is not None):
+                self.table(name)
+        return self
+
     def replace(self, **frames: DataFrame) -> RetailTables:
         """A copy of this bundle with some tables swapped for other DataFrames (shared blocks dropped)."""
         return RetailTables(spark=self._spark, root=self._root, **{**self._frames, **frames})
