@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans.storage import output_dir, row_counts, table_path, write_table
+from shoplens.plans.storage import PARALLEL_WRITES, output_dir, row_counts, table_path, write_tables
 from shoplens.sources.schemas import TABLE_NAMES
 from shoplens.sources.tables import read_table
 
 
-def load_retail_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_retail_tables(
+    spark: SparkSession, source: str, target: str | None = None, parallel_writes: int = PARALLEL_WRITES
+) -> DataFrame:
     """Copy every table under ``source`` to ``target`` with its declared schema; report row counts.
 
     Each source file's schema is checked against the declared one first, and
@@ -18,14 +20,12 @@ def load_retail_tables(spark: SparkSession, source: str, target: str | None = No
     written. Values are carried unchanged (no trimming, case change,
     deduplication or null filling). Each table is written with overwrite, so
     a rerun, also after a stop part-way, replaces earlier output instead of
-    appending. Returns ``table_name, rows_read, rows_written``.
+    appending. Up to ``parallel_writes`` tables are written at the same time. Returns ``table_name, rows_read, rows_written``.
     """
     target = output_dir(spark, target, "load_retail_tables")
     frames = {name: read_table(spark, source, name, verify=True) for name in TABLE_NAMES}
-    written = {}
-    for name, df in frames.items():
-        written[name] = table_path(target, name)
-        write_table(df, written[name])
+    written = {name: table_path(target, name) for name in frames}
+    write_tables({name: (lambda df=df: df) for name, df in frames.items()}, written, parallel_writes)
     read = row_counts(spark, {n: f"{source}/{n}.parquet" for n in TABLE_NAMES}, "rows_read")
     wrote = row_counts(spark, written, "rows_written")
     return read.join(wrote, "table_name", "inner").select("table_name", "rows_read", "rows_written").orderBy(

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import common, facts, funnel, inventory, performance, retention, returns, revenue
-from shoplens.plans.storage import output_dir, row_counts, table_path, write_table
+from shoplens.plans.storage import PARALLEL_WRITES, output_dir, row_counts, table_path, write_tables
 from shoplens.sources.tables import RetailTables
 
 # The reporting tables, by name, in the order they are written.
@@ -74,23 +73,6 @@ SHARED_BLOCKS: dict[str, Callable[[RetailTables], DataFrame]] = {
 }
 
 
-# Reports written at the same time. Each write is its own Spark job; running a few together keeps the
-# executors busy while a small report's job waits on its last tasks.
-PARALLEL_WRITES = 4
-
-
-def _write_all(builds: dict[str, Callable[[], DataFrame]], paths: dict[str, str], workers: int) -> None:
-    """Write ``builds[name]()`` to ``paths[name]`` for every name, ``workers`` jobs at a time."""
-    if workers <= 1:
-        for name, build in builds.items():
-            write_table(build(), paths[name])
-        return
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        pending = [pool.submit(lambda n=name, b=build: write_table(b(), paths[n])) for name, build in builds.items()]
-        for done in pending:
-            done.result()
-
-
 def refresh_reporting_tables(
     spark: SparkSession, source: str, target: str | None = None, parallel_writes: int = PARALLEL_WRITES
 ) -> DataFrame:
@@ -107,8 +89,8 @@ def refresh_reporting_tables(
     tables = RetailTables.from_parquet(spark, source)
     tables.resolve_all()
     shared_paths = {name: table_path(target, f"_shared/{name}") for name in SHARED_BLOCKS}
-    _write_all({name: (lambda b=build: b(tables)) for name, build in SHARED_BLOCKS.items()}, shared_paths, parallel_writes)
+    write_tables({name: (lambda b=build: b(tables)) for name, build in SHARED_BLOCKS.items()}, shared_paths, parallel_writes)
     tables = tables.with_shared(**{name: spark.read.parquet(path) for name, path in shared_paths.items()})
     written = {name: table_path(target, name) for name in REPORTS}
-    _write_all({name: (lambda r=report: r(tables)) for name, report in REPORTS.items()}, written, parallel_writes)
+    write_tables({name: (lambda r=report: r(tables)) for name, report in REPORTS.items()}, written, parallel_writes)
     return row_counts(spark, written, "rows")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,23 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# Tables a job writes at the same time. Each write is its own Spark job; running a few together keeps the
+# executors busy while a small table's job waits on its last tasks.
+PARALLEL_WRITES = 4
+
+
+def write_tables(builds: dict[str, Callable[[], DataFrame]], paths: dict[str, str], workers: int = PARALLEL_WRITES) -> None:
+    """Write ``builds[name]()`` to ``paths[name]`` for every name, ``workers`` jobs at a time."""
+    if workers <= 1:
+        for name, build in builds.items():
+            write_table(build(), paths[name])
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        pending = [pool.submit(lambda n=name, b=build: write_table(b(), paths[n])) for name, build in builds.items()]
+        for done in pending:
+            done.result()
+
+
 def row_counts(spark: SparkSession, paths: dict[str, str], column: str = "rows") -> DataFrame:
     """One row per named table: its name and the number of rows stored at its path.
 
