@@ -83,18 +83,16 @@ def drop_shared_lines(
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces, counts, dropped = [], [], []
-            gone = batch["doomed"]
+            pieces, counts, dropped = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for a, b, data, offsets in tb.sliced_texts(batch["text"]):
                 starts, ends, bounds = tb.find_lines(data, offsets)
-                stays, own = np.ones(len(starts), bool), gone.slice(a, b - a)
-                at = np.repeat(bounds[:-1], own.value_lengths().fill_null(0).to_numpy()) + own.flatten().to_numpy()
-                stays[at] = False
+                stays = np.ones(len(starts), bool)
+                stays[tb.at_rows(batch["doomed"].slice(a, b - a), bounds[:-1])] = False
                 rows = tb.row_of(bounds)
                 pieces.append(tb.join_spans(data, starts[stays], ends[stays], rows[stays], b - a, 10))
                 counts.append(np.diff(bounds))
                 dropped.append(np.bincount(rows[~stays], minlength=b - a))
-            numbers = [pa.array(np.concatenate(x).astype(np.int64)) for x in (counts, dropped)] if pieces else [pa.array([], pa.int64())] * 2
+            numbers = [pa.array(np.concatenate(x).astype(np.int64)) for x in (counts, dropped)]
             yield pa.record_batch([batch["carried"], tb.to_arrow(pieces, pa.string()), *numbers], names=["carried", "text", "n_lines", "n_dropped"])
 
     cleaned = (

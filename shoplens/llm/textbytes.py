@@ -183,3 +183,40 @@ def to_arrow(pieces: list[tuple[np.ndarray, np.ndarray]], kind: pa.DataType) ->
     values = np.concatenate([data for data, _ in pieces]) if pieces else np.zeros(0, np.uint8)
     large = {pa.string(): pa.large_string(), pa.binary(): pa.large_binary()}[kind]
     return pa.Array.from_buffers(large if wide else kind, len(where) - 1, [None, pa.py_buffer(where), pa.py_buffer(values)])
+
+
+def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` consecutive values."""
+    if len(values) < width:
+        return values[:0]
+    out, size = values, 1
+    while size * 2 <= width:
+        out = pick(out[:-size], out[size:])
+        size *= 2
+    rest = width - size
+    return pick(out[: len(out) - rest], out[rest:]) if rest else out
+
+
+def anchors(keys: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
+    """Positions holding the smallest key of some ``width`` consecutive ones that begins at a ``valid`` position.
+
+    The choice depends on the keys alone, so equal stretches get equal anchors
+    wherever they stand, and every valid stretch has one.
+    """
+    if len(keys) < width:
+        return np.zeros(0, np.int64)
+    least = np.where(valid[: len(keys) - width + 1], sliding(np.minimum, keys, width), np.uint64(0))
+    edge = np.zeros(width - 1, np.uint64)
+    return np.flatnonzero((sliding(np.maximum, np.concatenate((edge, least, edge)), width) == keys) & (keys > 0))
+
+
+def at_rows(lists: pa.Array, first: np.ndarray) -> np.ndarray:
+    """Positions in a slice from per-row lists of positions, given each row's first position; null lists are empty."""
+    return np.repeat(first, lists.value_lengths().fill_null(0).to_numpy()) + lists.flatten().to_numpy()
+
+
+def cover(starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in a run of ``length`` from one of ``starts``."""
+    edges = np.bincount(starts, minlength=size + 1)[: size + 1]
+    edges = edges - np.bincount(starts + length, minlength=size + 1)[: size + 1]
+    return np.cumsum(edges)[:size] > 0
