@@ -50,7 +50,8 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     full = F.coalesce(F.sum("bound").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     level = (total - full) / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     levels = weighed.withColumn("level", level)
-    reached = F.min(F.when(F.col("level") <= F.col("fills_at"), F.col("level"))).over(Window.partitionBy())
+    # Levels after the first that some source doesn't fill at are too low.
+    reached = F.max(F.when(F.col("level") <= F.col("fills_at"), F.col("level"))).over(Window.partitionBy())
     levels = levels.withColumn("reached", reached)
     return levels.select(*sizes.columns, F.coalesce(F.least("bound", F.col("reached") * F.col("weight")), F.col("bound")).alias("target"))
 
@@ -134,10 +135,9 @@ def mix_sources(
         .agg(F.sum("overlap").alias("taken"), F.min("slot").alias("first_slot"))
     )
     # A document of some size is told by its source and start.
-    whose = [laid[c] == taken[c] for c in (*_SOURCE, "start")]
-    mixed = laid.join(taken, [*whose, laid["size"] > 0], "left").select(
-        "carried", laid["origin"], laid["unnamed"], "size", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"
-    )
+    taken = taken.withColumnRenamed("start", "place")
+    placed = laid.withColumn("place", F.when(F.col("size") > 0, F.col("start")))
+    mixed = placed.join(taken, [*_SOURCE, "place"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
     mixed = mixed.join(sources.select(*_SOURCE, "source_size", "target"), _SOURCE)
     return unpacked(mixed, docs, text_col, None, ["size", "source_size", "target", "taken", "first_slot"])
 
