@@ -189,6 +189,7 @@ def _across(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int
     labelled = labelled.join(pivots, "pivot", "left").withColumn("apart", F.col("label") != F.coalesce("known", "pivot")).drop("known")
     labelled = stored(labelled, "labelled-parts")
     counts = labelled.groupBy("key").agg(F.count_if("apart").alias("few"), F.count(F.lit(1)).alias("all")).where("few > 0")
+    counts = stored(counts, "part-counts")
     blocks = labelled.join(counts, "key").join(nodes.select("node", "point"), "node")
     blocks = blocks.withColumns({"rows": F.ceil(F.col("few") / _BLOCK).cast("int"), "columns": F.ceil(F.col("all") / _BLOCK).cast("int"), "draw": F.abs(F.xxhash64("node"))})
     member = F.struct("node", "label", "point")
@@ -231,7 +232,8 @@ def _grouped(docs: DataFrame, shingle: int, percent: int, id_col: str, text_col:
     nodes = stored(able.select("node", "place_text", "parts", "point").dropDuplicates(["node"]), "distinct-sets")
     members = nodes.select("node", F.explode("parts").alias("key"))
     shared = members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    shared = stored(members.join(shared.drop("last"), "key"), "shared-parts")
+    # Reading the keys back gives the join its own exchange, whose large partitions Spark can split.
+    shared = stored(members.join(stored(shared.drop("last"), "shared-keys"), "key"), "shared-parts")
 
     stars = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_with_points(stars, nodes, percent), nodes, source, shingle, percent)

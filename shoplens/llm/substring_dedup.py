@@ -56,6 +56,12 @@ def _window_rows(df: DataFrame, length: int, chosen) -> DataFrame:
     return df.mapInArrow(rows, with_fields(df, _OWN, "at int, key bigint"))
 
 
+def _shared(found: DataFrame) -> DataFrame:
+    """Keys of several ids with the smallest one, stored: a join with them then has its own exchange, whose large partitions Spark can split."""
+    shared = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return stored(shared.drop("high"), "shared-windows")
+
+
 def _lists(hits: DataFrame) -> DataFrame:
     return hits.groupBy(*_OWN).agg(F.collect_list("at").alias("hits"))
 
@@ -84,8 +90,7 @@ def drop_repeated_passages(
 
     found = stored(_window_rows(searched, lengths[0], picked if len(lengths) > 1 else all_windows), "windows")
     for level, (short, long) in enumerate(zip(lengths, lengths[1:], strict=False)):
-        shared = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-        repeated = _lists(found.join(shared.select("key"), "key"))
+        repeated = _lists(found.join(_shared(found).select("key"), "key"))
 
         def extended(keys, bounds, rows, short=short, long=long, level=level):
             hits = tb.at_rows(rows["hits"], bounds[:-1])
@@ -100,8 +105,7 @@ def drop_repeated_passages(
             return at[_fits(bounds, long)[at]]
 
         found = stored(_window_rows(searched.join(repeated, _OWN), long, extended), "windows")
-    earliest = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    later = _lists(found.join(earliest, "key").where("low < id"))
+    later = _lists(found.join(_shared(found), "key").where("low < id"))
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
