@@ -1,0 +1,62 @@
+"""Keep documents that read like trusted text of their language.
+
+A character model with modified Kneser-Ney smoothing is fitted for each
+language on trusted documents. A document whose perplexity lies outside the
+range that trusted documents of its language nearly all keep to is poor.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.llm import char_model
+from shoplens.llm import textbytes as tb
+from shoplens.llm.tables import packed, read_table, stored, unpacked, with_fields
+
+
+def score_quality(
+    docs: DataFrame, trusted: Column, tolerance: float = 0.01, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """``docs`` without the text, with ``perplexity``, ``most`` and ``good``.
+
+    ``trusted`` selects the rows that models are learned from. ``perplexity`` is
+    that of a character under the model of the document's language; a document
+    whose language has no trusted text gets the lowest of all models'. ``most``
+    is the perplexity that all but ``tolerance`` of the language's trusted texts
+    keep below; ``good`` says whether the document does. Texts that are null or
+    empty have no perplexity and are not good; without a ``most`` nothing else
+    is poor. An input column called ``learned`` is lost.
+    """
+    rows = packed(docs.withColumn("learned", F.coalesce(trusted, F.lit(False))), id_col, text_col)
+    rows = rows.withColumn("label", F.col("carried").getField(lang_col).cast("string"))
+    models = char_model.fit_models(rows.where("carried.learned and text != ''"), fold=False, modified=True)
+    names = {name: k for k, name in enumerate(models)}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in tb.sliced_texts(batch["text"]):
+                own = batch.slice(a, b - a)
+                nats, sizes = char_model.cross_entropies(data, offsets, list(models.values()), fold=False)
+                which = np.array([names.get(x, -1) for x in own["label"].to_pylist()])
+                nats = np.column_stack((nats, nats.min(1) if names else np.zeros(b - a)))
+                values = pa.array(np.exp(nats[np.arange(b - a), which]), mask=(sizes == 0) | (not names))
+                yield pa.record_batch([own["carried"], own["label"], values], names=["carried", "label", "perplexity"])
+
+    scored = rows.select("carried", "label", "text").mapInArrow(score, with_fields(rows, ["carried", "label"], "perplexity double"))
+    scored = stored(scored, "perplexities")
+    bounds = scored.where("carried.learned").groupBy("label").agg(F.percentile_approx("perplexity", 1 - tolerance, 10_000).alias("most"))
+    good = F.col("perplexity").isNotNull() & (F.col("most").isNull() | (F.col("perplexity") <= F.col("most")))
+    judged = scored.join(bounds, "label", "left").withColumn("good", good)
+    return unpacked(judged, docs.drop("learned"), text_col, None, ["perplexity", "most", "good"])
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document against documents labelled good and not toxic."""
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg((F.min("quality") * (1 - F.max("toxic")) == 1).alias("trusted"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang").join(labels, "doc_id", "left")
+    return score_quality(docs, F.col("trusted")).select("doc_id", "perplexity", "most", "good")
