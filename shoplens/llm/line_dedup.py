@@ -76,7 +76,8 @@ def drop_shared_lines(
     seen = stored(seen, "suspected-lines")
     first = F.min(F.struct("id", *PLACE, "line")).alias("first") if keep_first else F.lit(None).alias("first")
     shared = seen.groupBy("key").agg(F.count_if("fresh").alias("docs"), first).where(F.col("docs") >= min_docs)
-    doomed = seen.join(shared, "key")
+    # Reading the lines back gives the join its own exchange, whose large partitions Spark can split.
+    doomed = seen.join(stored(shared, "shared-lines"), "key")
     if keep_first:
         doomed = doomed.where(F.struct("id", *PLACE, "line") != F.col("first"))
     doomed = doomed.groupBy(*PLACE).agg(F.collect_set("line").alias("doomed"))
