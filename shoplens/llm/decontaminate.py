@@ -76,7 +76,8 @@ def _shingle_counts(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def benchmark_hits(
-    docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
+    docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
+    keep_text: bool = False,
 ) -> DataFrame:
     """``docs`` with the benchmark words each one holds.
 
@@ -85,7 +86,8 @@ def benchmark_hits(
     words is one window. Adds ``n_words``, ``n_hit`` (words inside any
     occurrence of a window) and ``items`` (ids, as text, of the items whose
     windows occur, sorted). Null and empty texts have no words; items without an
-    id count for ``n_hit`` but are not listed.
+    id count for ``n_hit`` but are not listed. The text is left out unless
+    ``keep_text`` is set.
     """
     source = packed(docs, id_col, text_col)
     windows = stored(_item_windows(items, window, item_id_col, item_text_col), "benchmark-windows")
@@ -116,10 +118,11 @@ def benchmark_hits(
                 own = batch.slice(a, b - a)
                 yield pa.record_batch([*(own[c] for c in kept), pa.array(np.diff(bounds)), pa.array(found, kind)], names=[*kept, "n_words", "found"])
 
-    kept = [*PLACE, "carried"]
+    told = ["carried", "text"] if keep_text else ["carried"]
+    kept = [*PLACE, *told]
     kind = pa.list_(pa.struct({"key": pa.int64(), "at": pa.int32(), "first": pa.int32(), "near": pa.list_(pa.int64())}))
     more = "n_words bigint, found array<struct<key: bigint, at: int, first: int, near: array<bigint>>>"
-    scanned = stored(source.select(*kept, "text").mapInArrow(candidates, with_fields(source, kept, more)), "benchmark-candidates")
+    scanned = stored(source.select(*PLACE, "carried", "text").mapInArrow(candidates, with_fields(source, kept, more)), "benchmark-candidates")
     start = F.col("at") - F.col("offset")
     hits = (
         scanned.select(*PLACE, "n_words", F.explode("found").alias("f"))
@@ -136,9 +139,9 @@ def benchmark_hits(
     places = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
     counted = hits.select(*PLACE, "items", F.size(F.array_distinct(places)).cast("bigint").alias("n_hit"))
     joined = scanned.join(counted, list(PLACE), "left").select(
-        "carried", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        *told, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
-    return unpacked(joined, docs, text_col, None, ["n_words", "n_hit", "items"])
+    return unpacked(joined, docs, text_col, "text" if keep_text else None, ["n_words", "n_hit", "items"])
 
 
 def _keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

@@ -89,13 +89,14 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    keep_text: bool = False,
 ) -> DataFrame:
     """How many words the mix takes from each document, and when it first comes up.
 
     A document's size is its number of words (runs without white space; null
     has none). :func:`source_targets` says how the targets follow from
     ``weights``, ``share`` and ``most``. Blocks have a millionth of all words,
-    between 1 and ``longest_block``. Returns the input's columns but the text, then
+    between 1 and ``longest_block``. Returns the input's columns, without the text unless ``keep_text`` is set, then
     ``size``, ``source_size``, ``target``, ``taken`` (repeats counted) and
     ``first_slot`` (null if nothing is taken). Documents without a source form
     one of their own. The same input and seed give the same mix.
@@ -103,7 +104,7 @@ def mix_sources(
     source = packed(docs, id_col, text_col)
     name = F.col("carried").getField(source_col).cast("string")
     sized = source.select(
-        "carried",
+        *(["carried", "text"] if keep_text else ["carried"]),
         F.coalesce(name, F.lit("")).alias("origin"),
         name.isNull().alias("unnamed"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"),
@@ -139,7 +140,7 @@ def mix_sources(
     placed = laid.withColumn("place", F.when(F.col("size") > 0, F.col("start")))
     mixed = placed.join(taken, [*_SOURCE, "place"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
     mixed = mixed.join(sources.select(*_SOURCE, "source_size", "target"), _SOURCE)
-    return unpacked(mixed, docs, text_col, None, ["size", "source_size", "target", "taken", "first_slot"])
+    return unpacked(mixed, docs, text_col, "text" if keep_text else None, ["size", "source_size", "target", "taken", "first_slot"])
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
