@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import char_model
 from shoplens.llm import textbytes as tb
 from shoplens.llm.language_id import identify_languages, keep_known_languages
-from shoplens.llm.quality import score_quality
+from shoplens.llm.text_quality import score_quality
 from tests.llm.corpus import table
 
 
