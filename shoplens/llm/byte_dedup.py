@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import seen_filter
 from shoplens.llm import textbytes as tb
-from shoplens.llm.tables import packed, read_table, stored, unpacked, with_fields
+from shoplens.llm.tables import packed, read_table, unpacked, with_fields
 
 _OWN = ["id", "place_text"]
 
@@ -102,13 +102,15 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 100, id_col: str = "doc_i
                 columns = [ids, places, inner.astype(np.int32), keys[at].view(np.int64), (at - first).astype(np.int32)]
                 yield pa.record_batch([*(pa.array(c[kept]) for c in columns), around.take(take)], names=[*_OWN, "at", "key", "left", "around"])
 
-    fields = with_fields(searched, _OWN, "at int, key bigint, left int, around binary")
-    suspects = stored(searched.mapInArrow(surroundings, fields), "repeated-anchors")
-
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Mark the strings that an earlier anchor with the same key has too. Rows come by key, then in the corpus's order."""
         key, before, previous = None, np.zeros(0, np.uint64), None
         for batch in batches:
+            known = batch["around"].is_null()
+            told = batch.filter(known)
+            # All strings around a known repeat are repeats; those that would leave the document are told by their place.
+            yield pa.record_batch([*(told[c] for c in (*_OWN, "at")), pa.array(np.full(len(told), -1))], names=[*_OWN, "at", "marks"])
+            batch = batch.filter(pa.compute.invert(known))
             if not len(batch):
                 continue
             own = [batch[c].to_numpy() for c in (*_OWN, "at", "key")]
@@ -134,11 +136,10 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 100, id_col: str = "doc_i
             hit = pa.array(marks > 0)
             yield pa.record_batch([*(batch[c] for c in (*_OWN, "at")), pa.array(marks.view(np.int64))], names=[*_OWN, "at", "marks"]).filter(hit)
 
-    ordered = suspects.where("around is not null").repartition("key").sortWithinPartitions("key", *_OWN, "at")
+    suspects = searched.mapInArrow(surroundings, with_fields(searched, _OWN, "at int, key bigint, left int, around binary"))
+    ordered = suspects.repartition("key").sortWithinPartitions("key", *_OWN, "at")
     found = ordered.mapInArrow(look_up, with_fields(searched, _OWN, "at int, marks bigint"))
-    # All strings around a known repeat are repeats; those that would leave the document are told by their place.
-    known = suspects.where("around is null").select(*_OWN, "at", F.lit(-1).cast("bigint").alias("marks"))
-    hits = found.unionByName(known).groupBy(*_OWN).agg(F.collect_list(F.struct("at", "marks")).alias("hits"))
+    hits = found.groupBy(*_OWN).agg(F.collect_list(F.struct("at", "marks")).alias("hits"))
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
