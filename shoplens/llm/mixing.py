@@ -9,10 +9,15 @@ slot of a source holds that source's n-th block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import packed, read_table, stored, unpacked
+from shoplens.llm import textbytes as tb
+from shoplens.llm.tables import PLACE, packed, read_table, stored, unpacked, with_fields
 
 #: A source, with null told apart from the empty name.
 _SOURCE = ["origin", "unnamed"]
@@ -101,13 +106,21 @@ def mix_sources(
     ``first_slot`` (null if nothing is taken). Documents without a source form
     one of their own. The same input and seed give the same mix.
     """
+    kept = [*PLACE, "carried", *(["text"] if keep_text else [])]
     source = packed(docs, id_col, text_col)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [np.diff(tb.find_words(data, offsets, tb.NOT_SPACE)[2]) for _, _, data, offsets in tb.sliced_texts(batch["text"])]
+            yield pa.record_batch([*(batch[c] for c in kept), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))], names=[*kept, "size"])
+
+    source = source.select(*PLACE, "carried", "text").mapInArrow(counted, with_fields(source, kept, "size bigint"))
     name = F.col("carried").getField(source_col).cast("string")
     sized = source.select(
         *(["carried", "text"] if keep_text else ["carried"]),
         F.coalesce(name, F.lit("")).alias("origin"),
         name.isNull().alias("unnamed"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("size"),
+        "size",
         F.xxhash64(F.lit(seed), "place_id", "place_text").alias("order"),
         *("place_id", "place_text"),
     )
