@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -56,7 +56,9 @@ CUSTOMER_NUMERIC = (
 CUSTOMER_CATEGORICAL = ("segment",)
 
 
-def _gbt_pipeline(numeric: tuple[str, ...], categorical: tuple[str, ...], seed: int, depth: int = 5) -> Pipeline:
+def _fitted(train: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ...], seed: int, depth: int = 5) -> PipelineModel:
+    """Boosted trees over ``train``; they get a bin for each value of the widest category, and one for unseen values."""
+    widest = max(train.agg(*[F.count_distinct(c) for c in categorical]).first())
     # One indexer over all category columns counts their values in a single pass.
     indexer = StringIndexer(
         inputCols=list(categorical),
@@ -68,9 +70,9 @@ def _gbt_pipeline(numeric: tuple[str, ...], categorical: tuple[str, ...], seed:
         inputCols=[*numeric, *[f"{c}_idx" for c in categorical]], outputCol="features", handleInvalid="keep"
     )
     gbt = GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=40, maxDepth=depth, stepSize=0.1, maxBins=64, seed=seed
+        labelCol="label", featuresCol="features", maxIter=40, maxDepth=depth, stepSize=0.1, maxBins=max(64, widest + 2), seed=seed
     )
-    return Pipeline(stages=[indexer, assembler, gbt])
+    return Pipeline(stages=[indexer, assembler, gbt]).fit(train)
 
 
 def _probability(scored: DataFrame) -> F.Column:
@@ -108,7 +110,7 @@ def return_risk_model(
     # Trees take no missing values; -1 stands for unknown (no valid value here is negative but the amounts,
     # and those are never missing together with a valid line).
     train, score = train.fillna(-1.0, subset=list(LINE_NUMERIC)), score.fillna(-1.0, subset=list(LINE_NUMERIC))
-    model = _gbt_pipeline(LINE_NUMERIC, LINE_CATEGORICAL, seed).fit(train)
+    model = _fitted(train, LINE_NUMERIC, LINE_CATEGORICAL, seed)
     scored = model.transform(score)
     return scored.select("order_item_id", _probability(scored).alias("return_probability"))
 
@@ -147,6 +149,6 @@ def customer_churn_model(
     ``stage_dir`` the customer features are stored there once before fitting.
     """
     population = _staged(churn_population(t, cutoff), stage_dir).fillna(-1.0, subset=list(CUSTOMER_NUMERIC))
-    model = _gbt_pipeline(CUSTOMER_NUMERIC, CUSTOMER_CATEGORICAL, seed, depth=3).fit(population.where(~F.col("held_out")))
+    model = _fitted(population.where(~F.col("held_out")), CUSTOMER_NUMERIC, CUSTOMER_CATEGORICAL, seed, depth=3)
     scored = model.transform(population)
     return scored.select("customer_id", _probability(scored).alias("churn_probability"))

@@ -15,12 +15,14 @@ from shoplens.sources.tables import RetailTables
 
 # Number of segments.
 CLUSTERS = 5
+# Accounts that many people share, so that their orders tell nothing about one customer.
+SHARED_ACCOUNTS = (1000,)
 
 
 def customer_rfm_clusters(
     t: RetailTables, as_of: dt.datetime | None = None, k: int = CLUSTERS, seed: int = 3
 ) -> DataFrame:
-    """One row per buying customer: recency, frequency and spend, and the k-means segment they fall in.
+    """One row per known buying customer, shared accounts left out: recency, frequency and spend, and the k-means segment they fall in.
 
     Features are log-scaled and standardised so no single measure dominates
     the distance. ``as_of`` defaults to the day after the latest order. Each
@@ -29,7 +31,8 @@ def customer_rfm_clusters(
     if as_of is None:
         latest = t.order_headers.agg(F.max("order_datetime")).head()[0]
         as_of = (latest or dt.datetime(1970, 1, 1)) + dt.timedelta(days=1)
-    history = customer_history(t, as_of)
+    history = customer_history(t, as_of).join(t.customers.select("customer_id"), "customer_id", "left_semi")
+    history = history.where(~F.col("customer_id").isin(*SHARED_ACCOUNTS))
     logged = history.select(
         "customer_id",
         F.col("recency_days").cast("bigint").alias("recency_days"),

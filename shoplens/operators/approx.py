@@ -35,14 +35,14 @@ def approx_monthly_buyers(t: RetailTables, rsd: float = BUYERS_RSD) -> DataFrame
 def approx_order_value_quantiles(
     t: RetailTables, quantiles: tuple[float, ...] = QUANTILES, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of order revenue per sales channel."""
+    """Approximate quantiles of order revenue per sales channel, in columns named like ``p50`` or ``p99_9``."""
     valued = order_revenue_base(t).where(F.col("net_revenue").isNotNull())
     q = F.percentile_approx(F.col("net_revenue").cast("double"), list(quantiles), accuracy)
     per = valued.groupBy("sales_channel").agg(count_rows().alias("orders"), q.alias("q"))
     return per.select(
         "sales_channel",
         "orders",
-        *[F.col("q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99")[: len(quantiles)])],
+        *[F.col("q")[i].alias(f"p{share * 100:g}".replace(".", "_")) for i, share in enumerate(quantiles)],
     )
 
 

@@ -57,10 +57,12 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def csv_ingest(spark: SparkSession, path: str, name: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read a comma-separated file with a header row into the declared schema of ``name``.
 
-    ISO dates and ``True``/``False`` booleans parse natively. The header must
+    Quotes inside quoted values are doubled. Times have a space or a ``T`` before
+    the hour and may have fractions of a second. ``multi_line`` allows line
+    breaks inside quoted values; each file is then read by one task. The header must
     name the declared columns, and a value that does not fit its type fails
     the read instead of turning into a null.
     """
@@ -71,7 +73,9 @@ def csv_ingest(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
