@@ -22,7 +22,7 @@ from shoplens.llm import textbytes as tb
 from shoplens.llm.components import components
 from shoplens.llm.tables import PLACE, packed, read_table, stored, unpacked, with_fields
 
-GROUPS = 64
+GROUPS = 256
 #: A pair that just reaches the threshold agrees in each part with probability 0.35 or more, so fewer than one in 10^8 such pairs agree in none.
 PARTS = 48
 _MULTIPLIERS = tb.scramble(np.arange(1, PARTS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -188,8 +188,10 @@ def _across(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int
     pivots = of.withColumnRenamed("node", "pivot")
     labelled = labelled.join(pivots, "pivot", "left").withColumn("apart", F.col("label") != F.coalesce("known", "pivot")).drop("known")
     labelled = stored(labelled, "labelled-parts")
-    counts = labelled.groupBy("key").agg(F.count_if("apart").alias("few"), F.count(F.lit(1)).alias("all")).where("few > 0")
-    counts = stored(counts, "part-counts")
+    members = F.bit_xor(F.xxhash64("node")).alias("members")
+    counts = labelled.groupBy("key").agg(F.count_if("apart").alias("few"), F.count(F.lit(1)).alias("all"), members).where("few > 0")
+    # Similar documents agree in many parts; those with the same members are searched once.
+    counts = stored(counts.dropDuplicates(["members", "all"]).drop("members"), "part-counts")
     blocks = labelled.join(counts, "key").join(nodes.select("node", "point"), "node")
     blocks = blocks.withColumns({"rows": F.ceil(F.col("few") / _BLOCK).cast("int"), "columns": F.ceil(F.col("all") / _BLOCK).cast("int"), "draw": F.abs(F.xxhash64("node"))})
     member = F.struct("node", "label", "point")
