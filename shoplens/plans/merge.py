@@ -2,12 +2,14 @@
 
 A batch holds new rows of order_headers, order_items, item_returns and
 shipments, in any split: orders can arrive weeks late, and lines or returns
-can arrive before their order. Every batch is first stored under its own
+can arrive before their order. A row delivered again under its key replaces
+the older version, also when it moved to another order or month; shipments
+have no key, so theirs only add up. Every batch is first stored under its own
 ``batch_id`` folder. Then the facts of the orders it touches are recomputed
-from everything stored so far.
+from the newest versions of their rows.
 
 The fact table is laid out by order month, and each version rewrites only the
-months that hold a touched order; a manifest maps every month to the version
+months that hold or held a touched order; a manifest maps every month to the version
 folder that holds its current rows. A version becomes current when its
 manifest is written, so a run stopped part-way leaves the previous version
 current, and a rerun of the batch rebuilds the same version from the same
@@ -22,10 +24,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.measures import month_label
 from shoplens.operators.facts import order_facts
+from shoplens.plans.storage import batch_ids, folder_names
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import RetailTables
 
@@ -51,10 +53,14 @@ class OrderFactsStore:
         return os.path.join(self.root, *parts)
 
     def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path("manifest"))
-        except AnalysisException:
+        """Every committed manifest, or None for a store without one; fails if committed manifests are gone."""
+        if folder_names(self.spark, self._path("manifest")) is None:
+            # A first merge that stopped leaves one stored batch; more than one means that a commit was made.
+            if len(batch_ids(self.spark, self._path("inputs", "order_headers"))) > 1:
+                raise FileNotFoundError(f"{self.root} holds merged batches but no manifest")
             return None
+        schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("v", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self._path("manifest"))
 
     def current_version(self) -> int | None:
         """The batch id of the current table version, or None before the first merge."""
@@ -84,18 +90,28 @@ class OrderFactsStore:
             return self._empty_facts()
         return self.spark.read.schema(self._empty_facts().schema).parquet(*paths)
 
-    def _stored(self, name: str, upto: int) -> DataFrame:
+    def _history(self, name: str, upto: int) -> DataFrame:
+        """Every stored version of every row of ``name`` up to batch ``upto``, with its ``batch_id``."""
         base = self._path("inputs", name)
-        df = (
-            self.spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField("batch_id", T.LongType())]))
-            .option("basePath", base)
-            .parquet(base)
-            .where(F.col("batch_id") <= upto)
-            .drop("batch_id")
-        )
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField("batch_id", T.LongType())])
+        return self.spark.read.schema(schema).parquet(base).where(F.col("batch_id") <= upto)
+
+    def _newest(self, name: str, upto: int, column: str, wanted: DataFrame) -> DataFrame:
+        """Newest version of the rows of ``name`` whose ``column`` is in ``wanted``.
+
+        Only rows that some version ever placed there are compared by
+        version, so history that the batch doesn't touch is read but neither
+        shuffled nor sorted. Of two versions within one batch the greater
+        row wins, which keeps reruns equal.
+        """
         key = MERGED_TABLES[name]
-        # A keyed row that was delivered in two batches is one row.
-        return df.dropDuplicates([key]) if key else df
+        versions = self._history(name, upto)
+        if key != column:
+            versions = versions.join(versions.join(wanted, column, "left_semi").select(key).distinct(), key, "left_semi")
+        else:
+            versions = versions.join(wanted, key, "left_semi")
+        newest = versions.groupBy(key).agg(F.max(F.struct("batch_id", *SCHEMAS[name].fieldNames())).alias("row"))
+        return newest.select("row.*").drop("batch_id").join(wanted, column, "left_semi")
 
     def merge(self, batch_id: int, batch: RetailTables) -> bool:
         """Merge one batch; returns False when the batch was already committed.
@@ -107,21 +123,25 @@ class OrderFactsStore:
             if batch_id == current or self._is_committed(batch_id):
                 return False
             raise ValueError(f"batch {batch_id} is older than committed batch {current}")
+        stored = batch_ids(self.spark, self._path("inputs", "order_headers"))
+        unfinished = [b for b in stored if b < batch_id and (current is None or b > current)]
+        if unfinished:
+            raise ValueError(f"batch {unfinished[0]} was stored but not committed; merge it again first")
         for name in MERGED_TABLES:
             self._store_batch(name, batch_id, batch.table(name))
 
-        stored = {name: self._stored(name, batch_id) for name in MERGED_TABLES}
-        touched = self._touched_orders(batch_id, stored["order_items"])
-        headers = stored["order_headers"].join(touched, "order_id", "left_semi")
+        touched = self._touched_orders(batch_id)
+        items = self._newest("order_items", batch_id, "order_id", touched)
         recomputed = order_facts(
             RetailTables(
-                order_headers=headers,
-                order_items=stored["order_items"].join(touched, "order_id", "left_semi"),
-                item_returns=stored["item_returns"],
-                shipments=stored["shipments"].join(touched, "order_id", "left_semi"),
+                order_headers=self._newest("order_headers", batch_id, "order_id", touched),
+                order_items=items,
+                item_returns=self._newest("item_returns", batch_id, "order_item_id", items.select("order_item_id")),
+                shipments=self._history("shipments", batch_id).drop("batch_id").join(touched, "order_id", "left_semi"),
             )
         ).withColumn("order_month", month_label("order_datetime"))
-        # The calendar months holding touched orders: a short list, one value per month.
+        # Months that any version of a touched order names: where it stands now and where it goes. A short list.
+        headers = self._history("order_headers", batch_id).join(touched, "order_id", "left_semi")
         months = [r.order_month for r in headers.select(month_label("order_datetime").alias("order_month")).distinct().collect()]
 
         versions = self._month_versions()
@@ -142,7 +162,11 @@ class OrderFactsStore:
         laid_out = rows.repartitionByRange("order_month", "order_id")
         laid_out.write.mode("overwrite").partitionBy("order_month").parquet(self._path("facts", f"v={batch_id}"))
 
-        versions.update({m: batch_id for m in months})
+        # A month whose last order moved away has no folder in this version and leaves the manifest.
+        prefix = "order_month="
+        written = folder_names(self.spark, self._path("facts", f"v={batch_id}"))
+        versions = {m: v for m, v in versions.items() if m not in months}
+        versions |= {n.removeprefix(prefix): batch_id for n in written if n.startswith(prefix)}
         manifest = self.spark.createDataFrame(sorted(versions.items()), MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(self._path("manifest", f"v={batch_id}"))
         return True
@@ -155,19 +179,24 @@ class OrderFactsStore:
         path = self._path("inputs", name, f"batch_id={batch_id}")
         df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
 
-    def _touched_orders(self, batch_id: int, all_items: DataFrame) -> DataFrame:
-        """Order ids whose facts this batch can change."""
+    def _touched_orders(self, batch_id: int) -> DataFrame:
+        """Order ids whose facts this batch can change, stored once for all that use them.
+
+        A line or return that moved touches the order that it left as well.
+        """
         new = {name: self._stored_batch(name, batch_id) for name in MERGED_TABLES}
-        via_returns = (
-            new["item_returns"].select("order_item_id").join(all_items.select("order_item_id", "order_id"), "order_item_id")
+        returned = self._history("item_returns", batch_id).join(
+            new["item_returns"].select("return_id"), "return_id", "left_semi"
         )
+        lines = new["order_items"].select("order_item_id").unionByName(returned.select("order_item_id"))
         ids = (
-            new["order_headers"].select("order_id")
-            .unionByName(new["order_items"].select("order_id"))
+            self._history("order_items", batch_id).join(lines, "order_item_id", "left_semi").select("order_id")
+            .unionByName(new["order_headers"].select("order_id"))
             .unionByName(new["shipments"].select("order_id"))
-            .unionByName(via_returns.select("order_id"))
         )
-        return ids.where(F.col("order_id").isNotNull()).distinct()
+        path = self._path("touched", f"batch_id={batch_id}")
+        ids.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("order_id bigint").parquet(path)
 
     def _stored_batch(self, name: str, batch_id: int) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path("inputs", name, f"batch_id={batch_id}"))

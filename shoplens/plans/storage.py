@@ -56,5 +56,20 @@ def row_counts(spark: SparkSession, paths: dict[str, str], column: str = "rows")
     )
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of what lies directly in the folder ``path``, on any storage Spark can reach; None if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
+        return None
+    return [entry.getPath().getName() for entry in files.listStatus(folder)]
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the ``batch_id=N`` folders under ``path``, smallest first; none if ``path`` doesn't exist."""
+    prefix = "batch_id="
+    return sorted(int(n.removeprefix(prefix)) for n in folder_names(spark, path) or [] if n.startswith(prefix))
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)

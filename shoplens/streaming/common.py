@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from shoplens.plans.storage import batch_ids
 
 
 def table_stream_path(root: str, name: str) -> str:
@@ -26,10 +27,9 @@ def batch_path(root: str, kind: str, batch_id: int) -> str:
 def read_batches(spark: SparkSession, root: str, kind: str, schema: T.StructType) -> DataFrame:
     """Every micro-batch folder of ``kind`` under ``root`` as one DataFrame (empty before the first)."""
     path = os.path.join(root, kind)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    if not batch_ids(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -7,22 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from shoplens.plans.storage import output_dir
+from shoplens.plans.storage import batch_ids, output_dir
 from shoplens.sources.schemas import ORDER_ITEMS
 from shoplens.sources.tables import read_table
 from shoplens.streaming.common import batch_path, read_batches, run_to_end, table_stream_path
 
-LINE_COLUMNS = ("order_item_id", "order_id", "line_amount")
-
-CONTRIBUTION_SCHEMA = T.StructType(
+# One row per order and batch: what its lines sum to, and the store and date of its header if that is known.
+ORDER_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
-        T.StructField("store_id", T.LongType()),
-        T.StructField("order_date", T.DateType()),
         T.StructField("revenue", T.DecimalType(38, 2)),
         T.StructField("lines", T.LongType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("known", T.BooleanType()),
     ]
 )
 
@@ -39,6 +38,12 @@ def daily_store_revenue(contributions: DataFrame) -> DataFrame:
     )
 
 
+def match_headers(orders: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add store and date to summed orders (order_id, revenue, lines); ``known`` says whether the header exists."""
+    dated = headers.select("order_id", "store_id", F.to_date("order_datetime").alias("order_date"), F.lit(True).alias("known"))
+    return orders.join(dated, "order_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+
+
 def run_store_daily_revenue(
     spark: SparkSession,
     lines_path: str,
@@ -48,32 +53,29 @@ def run_store_daily_revenue(
 ) -> DataFrame:
     """Stream order lines from ``lines_path`` and match each to its order header.
 
-    ``read_headers()`` returns the order headers as they stand when a batch
-    runs, so headers that arrive later are seen by later batches. A line
-    whose order is not known yet is kept in a pending table and retried with
-    every following batch; it counts as soon as its order arrives, and lines
-    of orders that never arrive never count. Each batch writes its matched
-    contributions and the new pending set into folders named by batch id.
+    ``read_headers()`` returns the order headers as they stand when it is
+    called. Lines are summed per order before they meet the headers. Each
+    batch stores its orders under its own id, split into those whose header
+    is known and those that wait; the next batch takes over the waiting ones.
+    When the source is drained, the orders that still wait are matched once
+    more for the daily table alone, so a header that arrives after the last
+    line counts on the next run and stays counted once. Lines of orders that
+    never arrive never count.
     """
     reader = spark.readStream.schema(ORDER_ITEMS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(lines_path).select(*LINE_COLUMNS)
-    line_schema = T.StructType([f for f in ORDER_ITEMS.fields if f.name in LINE_COLUMNS])
+    lines = reader.parquet(lines_path).select("order_id", "line_amount")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        pending = _pending(spark, target, batch_id - 1, line_schema)
-        todo = batch.unionByName(pending)
-        headers = read_headers().select(
-            "order_id", "store_id", F.to_date("order_datetime").alias("order_date")
-        )
-        matched = todo.join(headers, "order_id", "inner")
-        contributions = matched.groupBy("order_id", "store_id", "order_date").agg(
-            F.sum("line_amount").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        orders = batch.select("order_id", F.col("line_amount").alias("revenue"), F.lit(1).cast("bigint").alias("lines"))
+        if batch_id > 0:
+            orders = orders.unionByName(_waiting(spark, target, batch_id - 1))
+        summed = orders.groupBy("order_id").agg(
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("lines").alias("lines")
         )
-        contributions.write.mode("overwrite").parquet(batch_path(target, "contributions", batch_id))
-        todo.join(headers.select("order_id"), "order_id", "left_anti").write.mode("overwrite").parquet(
-            batch_path(target, "pending", batch_id)
+        match_headers(summed, read_headers()).write.mode("overwrite").partitionBy("known").parquet(
+            batch_path(target, "orders", batch_id)
         )
 
     query = (
@@ -83,20 +85,20 @@ def run_store_daily_revenue(
         .start()
     )
     run_to_end(query)
+    matched = read_batches(spark, target, "orders", ORDER_SCHEMA).where("known").select(*ORDER_SCHEMA.fieldNames())
+    done = batch_ids(spark, os.path.join(target, "orders"))
+    if done:
+        late = match_headers(_waiting(spark, target, done[-1]), read_headers()).where("known")
+        matched = matched.unionByName(late)
     path = os.path.join(target, "daily")
-    daily_store_revenue(read_batches(spark, target, "contributions", CONTRIBUTION_SCHEMA)).write.mode(
-        "overwrite"
-    ).parquet(path)
+    daily_store_revenue(matched).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _pending(spark: SparkSession, target: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(batch_path(target, "pending", batch_id))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _waiting(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
+    """Summed orders that had no header when batch ``batch_id`` ended; fails if that batch's folder is gone."""
+    stored = spark.read.schema(ORDER_SCHEMA).parquet(batch_path(target, "orders", batch_id))
+    return stored.where("not known").select("order_id", "revenue", "lines")
 
 
 def stream_store_daily_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

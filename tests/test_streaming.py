@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoplens.sources.tables import read_table
 from shoplens.streaming import daily_revenue, positions, quarantine
+from tests.builders import D, header, line, tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -42,6 +45,38 @@ def test_daily_revenue_counts_lines_that_arrive_before_their_order(spark, tmp_pa
     assert_same(result, duck(root), daily_revenue.STREAM_STORE_DAILY_REVENUE_SQL)
 
 
+def test_daily_revenue_counts_a_header_that_arrives_after_the_last_line_once(spark, tmp_path):
+    src, target = str(tmp_path / "lines"), str(tmp_path / "out")
+
+    def arrive(part, *lines):
+        tables(spark, order_items=list(lines)).order_items.coalesce(1).write.parquet(os.path.join(src, part))
+
+    def run(*headers):
+        known = tables(spark, order_headers=list(headers)).order_headers
+        rows = daily_revenue.run_store_daily_revenue(spark, os.path.join(src, "*"), lambda: known, target).collect()
+        return sorted((r.store_id, r.revenue, r.orders, r.lines) for r in rows)
+
+    first, second = header(1, store_id=1), header(2, store_id=2)
+    arrive("a", line(10, 1), line(20, 2), line(21, 2), line(30, 3))
+    assert run(first) == [(1, D(100), 1, 1)]
+    both = [(1, D(100), 1, 1), (2, D(200), 1, 2)]
+    assert run(first, second) == both
+    assert run(first, second) == both
+    arrive("b", line(22, 2))
+    assert run(first, second) == [(1, D(100), 1, 1), (2, D(300), 1, 3)]
+
+
+def test_daily_revenue_fails_when_its_last_batch_is_gone(spark, tmp_path):
+    src, target = str(tmp_path / "lines"), tmp_path / "out"
+    made = tables(spark, order_items=[line(10, 1)], order_headers=[header(1)])
+    made.order_items.coalesce(1).write.parquet(os.path.join(src, "a"))
+    daily_revenue.run_store_daily_revenue(spark, os.path.join(src, "*"), lambda: made.order_headers, str(target))
+    (target / "orders").rename(tmp_path / "elsewhere")
+    made.order_items.coalesce(1).write.parquet(os.path.join(src, "b"))
+    with pytest.raises(StreamingQueryException):
+        daily_revenue.run_store_daily_revenue(spark, os.path.join(src, "*"), lambda: made.order_headers, str(target))
+
+
 def test_quarantine_keeps_one_copy_per_movement(spark, tmp_path):
     root = data_dir("odd")
     movements = read_table(spark, root, "inventory_movements")
