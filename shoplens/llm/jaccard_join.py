@@ -104,14 +104,16 @@ def _scan(source: DataFrame, length: int, percent: int) -> DataFrame:
     return source.select(*kept, "text").mapInArrow(scan, with_fields(source, kept, more))
 
 
-def near_points(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (left, right) whose counts leave room for a link, found through boxes of similar right points.
+def near_points(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index pairs (left, right) whose counts leave room for a link, and the share of counts they have in common.
+
+    They are found through boxes of similar right points.
 
     A set inside a box shares at most the summed minima with its upper corner,
     and a link needs ``percent`` of the left set shared.
     """
     order = np.lexsort((*right.T[:4], right.sum(1)))
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     sizes = left.sum(1, dtype=np.int64)
     for start in range(0, len(order), _BOX):
         inside = order[start : start + _BOX]
@@ -122,8 +124,31 @@ def near_points(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.n
             shared = np.minimum(a, b).sum(2, dtype=np.int64)
             both = sizes[hits][:, None] + right[inside].sum(1, dtype=np.int64)[None]
             x, y = np.nonzero(shared * (100 + percent) >= percent * both)
-            found.append((hits[x], inside[y]))
-    return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
+            found.append((hits[x], inside[y], shared[x, y] / both[x, y]))
+    lefts, rights, common = (np.concatenate(part) for part in zip(*found, strict=True))
+    return lefts, rights, common
+
+
+def spanning(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Indices of links (a, b) that connect whatever all of them connect, earlier links preferred, without any circle."""
+    names, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    x, y = ends.reshape(2, -1)
+    tree, rest, kept = np.arange(len(names)), np.arange(len(a)), []
+    while len(rest := rest[tree[x[rest]] != tree[y[rest]]]):
+        # Every tree takes its first link to another tree.
+        first = np.full(len(names), len(a))
+        np.minimum.at(first, tree[x[rest]], rest)
+        np.minimum.at(first, tree[y[rest]], rest)
+        taken = np.unique(first[first < len(a)])
+        kept.append(taken)
+        p, q, root = tree[x[taken]], tree[y[taken]], np.arange(len(names))
+        while (root[p] != root[q]).any():
+            low = np.minimum(root[p], root[q])
+            np.minimum.at(root, p, low)
+            np.minimum.at(root, q, low)
+            root = root[root]
+        tree = root[tree]
+    return np.sort(np.concatenate(kept)) if kept else rest
 
 
 def _points(column: pa.Array) -> np.ndarray:
@@ -177,11 +202,14 @@ def _with_points(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(room, "a bigint, b bigint")
 
 
-def _across(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _across(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int, sparse: bool) -> DataFrame:
     """Pairs that agree in a part, may link and are not in one component yet.
 
     Within a part, the nodes outside the first node's component are compared
     with all others, in blocks, so a task holds a bounded number of points.
+    A ``sparse`` search gives only the closest pairs that connect as much as
+    all of its pairs would, so a large group of near copies doesn't give the
+    square of its size.
     """
     of = labels.withColumnRenamed("label", "known")
     labelled = shared.join(of, "node", "left").withColumn("label", F.coalesce("known", "node")).drop("known")
@@ -205,11 +233,17 @@ def _across(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int
                 x, y = batch["x"][k].values, batch["y"][k].values
                 if not len(x) or not len(y):
                     continue
-                a, b = near_points(_points(x.field("point")), _points(y.field("point")), percent)
+                a, b, common = near_points(_points(x.field("point")), _points(y.field("point")), percent)
                 (n, m), (p, q) = ([s.field(c).to_numpy() for c in ("node", "label")] for s in (x, y))
                 new = m[a] != q[b]
-                a, b = n[a[new]], p[b[new]]
-                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                a, b, common = a[new], b[new], common[new]
+                low, high = np.minimum(n[a], p[b]), np.maximum(n[a], p[b])
+                if sparse:
+                    # Equally close pairs go by their nodes, so that tasks with the same nodes choose the same pairs.
+                    order = np.lexsort((high, low, -common))
+                    chosen = order[spanning(m[a[order]], q[b[order]])]
+                    low, high = low[chosen], high[chosen]
+                yield pa.record_batch({"a": low, "b": high})
 
     return tasks.select("x", "y").mapInArrow(search, "a bigint, b bigint").distinct()
 
@@ -239,8 +273,12 @@ def _grouped(docs: DataFrame, shingle: int, percent: int, id_col: str, text_col:
 
     stars = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_with_points(stars, nodes, percent), nodes, source, shingle, percent)
-    across = _across(shared, components(links), nodes, percent)
-    labels = components(links.unionByName(_confirmed(across, nodes, source, shingle, percent)))
+    labels = components(links)
+    # Few pairs join most of what belongs together. Where one of them fails, the second search tries every pair left.
+    for sparse in (True, False):
+        across = _across(shared, labels, nodes, percent, sparse)
+        links = links.unionByName(_confirmed(across, nodes, source, shingle, percent))
+        labels = components(links)
 
     group = F.coalesce("label", "node")
     told = scanned.select(*PLACE, "id", "carried", "n_shingles", "node").join(labels, "node", "left").withColumn("group", group)

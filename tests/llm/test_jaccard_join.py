@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from shoplens.llm.jaccard_join import GROUPS, keep_one_of_each, near_points, similar_groups
+from shoplens.llm.jaccard_join import GROUPS, keep_one_of_each, near_points, similar_groups, spanning
 from tests.llm.corpus import fold, table, texts, words
 
 
@@ -50,10 +50,30 @@ def test_tree_search_finds_every_point_with_room():
     rng = np.random.default_rng(0)
     base = rng.poisson(3, (20, GROUPS))
     points = np.maximum(base[rng.integers(0, 20, 300)] + rng.integers(-1, 2, (300, GROUPS)) * (rng.random((300, GROUPS)) < 0.1), 0).astype(np.int32)
-    a, b = near_points(points[:100], points, 90)
+    a, b, common = near_points(points[:100], points, 90)
     shared = np.minimum(points[:100, None], points[None]).sum(2)
     union = points[:100].sum(1)[:, None] + points.sum(1)[None] - shared
     assert set(zip(a.tolist(), b.tolist(), strict=True)) == set(zip(*(x.tolist() for x in np.nonzero(100 * shared >= 90 * union)), strict=True))
+    assert np.allclose(common, (shared / (shared + union))[a, b])
+
+
+@pytest.mark.parametrize("links", [0, 5, 60, 900])
+def test_spanning_links_connect_as_much_as_all_links(links):
+    rng = np.random.default_rng(links)
+    a, b = rng.integers(-50, 50, (2, links))
+
+    def joined(pairs):
+        label = {v: v for v in range(-50, 50)}
+        circles = 0
+        for x, y in pairs:
+            low, high = sorted((label[x], label[y]))
+            circles += low == high
+            label = {v: low if t == high else t for v, t in label.items()}
+        return label, circles
+
+    chosen = spanning(a, b)
+    every, few = joined(zip(a.tolist(), b.tolist(), strict=True)), joined(zip(a[chosen].tolist(), b[chosen].tolist(), strict=True))
+    assert few == (every[0], 0)
 
 
 def test_empty_table(spark):
