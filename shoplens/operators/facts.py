@@ -376,14 +376,16 @@ def duplicate_movement_report(t: RetailTables) -> DataFrame:
     """Movement ids stored more than once, with their number of copies and whether the copies differ.
 
     Copies conflict when any other column differs, null equal to null; that is
-    tested as "smallest row differs from largest row", a partial aggregation
-    that stays cheap even when one id has a very large number of copies.
+    tested as "smallest row differs from largest row". Ids are counted first,
+    so only the rows of repeated ids are compared, which needs a sort.
     """
-    other = F.struct("store_id", "product_id", "movement_datetime", "movement_type", "quantity_delta")
-    per_id = t.inventory_movements.groupBy("movement_id").agg(
-        count_rows().alias("copies"), F.min(other).alias("lo"), F.max(other).alias("hi")
+    repeated = (
+        t.inventory_movements.groupBy(F.col("movement_id").alias("repeated_id")).agg(count_rows().alias("copies")).where("copies >= 2")
     )
-    return per_id.where(F.col("copies") >= 2).select(
+    other = F.struct("store_id", "product_id", "movement_datetime", "movement_type", "quantity_delta")
+    rows = t.inventory_movements.join(repeated, F.col("movement_id").eqNullSafe(F.col("repeated_id")))
+    per_id = rows.groupBy("movement_id", "copies").agg(F.min(other).alias("lo"), F.max(other).alias("hi"))
+    return per_id.select(
         "movement_id", "copies", (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting")
     )
 
