@@ -24,8 +24,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lines that ten or more documents share go; a document that held nothing else goes with them."""
-    cleaned = drop_shared_lines(docs, min_docs=10)
+    """Of a line that ten or more documents share only the first stays; a document left with nothing else goes."""
+    cleaned = drop_shared_lines(docs, min_docs=10, keep_first=True)
     return cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
