@@ -26,12 +26,19 @@ TREES, LEAF, DEGREE, BEAM, EXPAND = 8, 500, 24, 256, 32
 #: Vectors that the trees' splits are fitted on.
 SAMPLE = 8192
 MOST_ROUNDS = 12
-_NEAR = "array<struct<likeness: float, id: bigint>>"
+_NEAR = "array<struct<likeness: double, id: bigint>>"
 
 
-def _vectors(column: pa.Array, kind: type = np.float16) -> np.ndarray:
+def _vectors(column: pa.Array, kind: type = np.float64) -> np.ndarray:
     values = column.to_pylist()
-    return np.frombuffer(b"".join(values), kind).reshape(len(values), -1).astype(np.float64 if kind is np.float64 else np.float32)
+    return np.frombuffer(b"".join(values), kind).reshape(len(values), -1).astype(np.float64)
+
+
+def _points(column: pa.Array, kind: type) -> np.ndarray:
+    """Equally long vectors. Their last component is stored as a sum of two, so it is also exact enough in single precision."""
+    v = _vectors(column, kind)
+    v[:, -2] += v[:, -1]
+    return v[:, :-1]
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -69,7 +76,7 @@ def _fit_trees(sample: np.ndarray, nodes: int) -> Trees:
     rng = np.random.default_rng(0)
     depth = max(0, int(np.ceil(np.log2(max(min(nodes / LEAF, len(sample) / 16), 1)))))
     inner, width = 2**depth - 1, sample.shape[1]
-    trees = Trees(np.zeros((TREES, inner, width), np.float32), np.zeros((TREES, inner), np.float32))
+    trees = Trees(np.zeros((TREES, inner, width)), np.zeros((TREES, inner)))
     for t in range(TREES):
         own = np.zeros(len(sample), np.int64)
         for node in range(inner):
@@ -105,14 +112,14 @@ def _best(lists: DataFrame, most: int) -> DataFrame:
     return joined.mapInArrow(merge, f"node bigint, near {_NEAR}")
 
 
-def _introduced(groups: DataFrame, most: int, bounded: bool) -> DataFrame:
+def _introduced(groups: DataFrame, kind: type, most: int, bounded: bool) -> DataFrame:
     """Lists from comparing the members (id, vector and, if ``bounded``, the likeness to beat) of each group with each other."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch["members"]:
                 members = members.values
-                ids, v = members.field("id").to_numpy(), _vectors(members.field("vector"))
+                ids, v = members.field("id").to_numpy(), _points(members.field("vector"), kind)
                 likeness = v @ v.T
                 np.fill_diagonal(likeness, -np.inf)
                 if bounded:
@@ -123,7 +130,7 @@ def _introduced(groups: DataFrame, most: int, bounded: bool) -> DataFrame:
                 top = np.argpartition(-likeness, width - 1, axis=1)[:, :width]
                 value = np.take_along_axis(likeness, top, 1)
                 rows, columns = np.nonzero(value > -np.inf)
-                near = pa.StructArray.from_arrays([pa.array(value[rows, columns].astype(np.float32)), pa.array(ids[top[rows, columns]])], names=["likeness", "id"])
+                near = pa.StructArray.from_arrays([pa.array(value[rows, columns]), pa.array(ids[top[rows, columns]])], names=["likeness", "id"])
                 offsets = np.searchsorted(rows, np.arange(len(ids) + 1)).astype(np.int32)
                 some = np.diff(offsets) > 0
                 lists = pa.ListArray.from_arrays(pa.array(offsets), near)
@@ -140,7 +147,7 @@ def _links(graph: DataFrame, most: int) -> DataFrame:
     return edges.unionByName(edges.select(F.col("id").alias("node"), F.col("node").alias("id"))).distinct()
 
 
-def build_graph(nodes: DataFrame, trees: Trees, count: int, settled: float = 0.05) -> DataFrame:
+def build_graph(nodes: DataFrame, kind: type, trees: Trees, count: int, settled: float = 0.05) -> DataFrame:
     """Each node's likest others (``near``), for ``nodes`` (node, vector): tree leaves first, then NN-descent.
 
     Rounds end when fewer than ``settled`` of the list entries are new.
@@ -149,17 +156,17 @@ def build_graph(nodes: DataFrame, trees: Trees, count: int, settled: float = 0.0
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("leaves", pa.array(list(trees.leaves(_vectors(batch["vector"]))), pa.list_(pa.int64())))
+            yield batch.append_column("leaves", pa.array(list(trees.leaves(_points(batch["vector"], kind))), pa.list_(pa.int64())))
 
     leaves = nodes.mapInArrow(placed, "node bigint, vector binary, leaves array<bigint>").select("node", "vector", F.posexplode("leaves").alias("tree", "leaf"))
     member = F.struct(F.col("node").alias("id"), "vector")
     groups = leaves.groupBy("tree", "leaf", F.pmod(F.xxhash64("node", "tree"), F.lit(chunks)).alias("chunk")).agg(F.collect_list(member).alias("members"))
-    graph = stored(_best(_introduced(groups, DEGREE, False), DEGREE), "neighbour-graph")
+    graph = stored(_best(_introduced(groups, kind, DEGREE, False), DEGREE), "neighbour-graph")
     for _ in range(MOST_ROUNDS):
-        beat = F.when(F.size("near") < DEGREE, F.lit(float("-inf"))).otherwise(F.element_at("near", -1)["likeness"]).cast("float")
-        known = nodes.join(graph.select("node", beat.alias("beat")), "node", "left").select(F.col("node").alias("id"), "vector", F.coalesce("beat", F.lit(float("-inf")).cast("float")).alias("beat"))
+        beat = F.when(F.size("near") < DEGREE, F.lit(float("-inf"))).otherwise(F.element_at("near", -1)["likeness"])
+        known = nodes.join(graph.select("node", beat.alias("beat")), "node", "left").select(F.col("node").alias("id"), "vector", F.coalesce("beat", F.lit(float("-inf"))).alias("beat"))
         groups = _links(graph, DEGREE).join(known, "id").groupBy("node").agg(F.collect_list(F.struct("id", "vector", "beat")).alias("members"))
-        better = stored(_best(graph.unionByName(_introduced(groups, 8, True)), DEGREE), "neighbour-graph")
+        better = stored(_best(graph.unionByName(_introduced(groups, kind, 8, True)), DEGREE), "neighbour-graph")
         old = graph.select("node", F.col("near.id").alias("old"))
         fresh = better.join(old, "node", "left").agg(F.sum(F.size(F.array_except("near.id", F.coalesce("old", F.array().cast("array<bigint>"))))), F.sum(F.size("near"))).first()
         graph = better
@@ -168,29 +175,33 @@ def build_graph(nodes: DataFrame, trees: Trees, count: int, settled: float = 0.0
     return graph
 
 
-def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataFrame:
-    """The best nodes (``beam``) that a greedy search finds for each query (query, vector), from ``starts`` (query, id)."""
+def _walk(queries: DataFrame, nodes: DataFrame, kind: type, graph: DataFrame, starts: DataFrame) -> DataFrame:
+    """The best nodes (``beam``) that a greedy search finds for each query (query, vector), from ``starts`` (query, id).
+
+    ``likeness`` is the inner product of the two original vectors in double precision.
+    """
     around = stored(_links(graph, 2 * DEGREE).groupBy("node").agg(F.collect_list("id").alias("others")), "links")
-    kind = "array<struct<likeness: float, id: bigint, done: boolean>>"
+    beam_type = "array<struct<likeness: double, id: bigint, done: boolean>>"
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             beams = []
-            for query, beam, found in zip(batch["vector"], batch["beam"].to_pylist(), batch["found"], strict=True):
+            for query, beam, found in zip(_points(batch["vector"], kind) if len(batch) else [], batch["beam"].to_pylist(), batch["found"], strict=True):
                 best = {b["id"]: (b["likeness"], b["done"]) for b in beam or []}
                 if found.is_valid and len(found.values):
-                    likeness = _vectors(found.values.field("vector")) @ np.frombuffer(query.as_buffer(), np.float16).astype(np.float32)
+                    # Without the added component; summed row by row, so a pair's value never depends on the others.
+                    likeness = (_points(found.values.field("vector"), kind)[:, :-1] * query[:-1]).sum(1)
                     for k, x in zip(found.values.field("id").to_pylist(), likeness.tolist(), strict=True):
                         best.setdefault(k, (x, False))
                 ranked = sorted(best.items(), key=lambda b: (-b[1][0], b[0]))[:BEAM]
                 beams.append([{"likeness": x, "id": k, "done": done} for k, (x, done) in ranked])
-            yield pa.record_batch([batch["query"], batch["vector"], pa.array(beams, pa.list_(pa.struct({"likeness": pa.float32(), "id": pa.int64(), "done": pa.bool_()})))], names=["query", "vector", "beam"])
+            yield pa.record_batch([batch["query"], batch["vector"], pa.array(beams, pa.list_(pa.struct({"likeness": pa.float64(), "id": pa.int64(), "done": pa.bool_()})))], names=["query", "vector", "beam"])
 
-    state, asked = queries.withColumn("beam", F.lit(None).cast(kind)), starts
+    state, asked = queries.withColumn("beam", F.lit(None).cast(beam_type)), starts
     vectors = nodes.select(F.col("node").alias("id"), "vector")
     for _ in range(4 * MOST_ROUNDS):
         found = asked.join(vectors, "id").groupBy("query").agg(F.collect_list(F.struct("id", "vector")).alias("found"))
-        state = stored(state.join(found, "query", "left").mapInArrow(advance, f"query bigint, vector binary, beam {kind}"), "beams")
+        state = stored(state.join(found, "query", "left").mapInArrow(advance, f"query bigint, vector binary, beam {beam_type}"), "beams")
         turn = F.slice(F.filter("beam", lambda b: ~b["done"]), 1, EXPAND)["id"]
         opened = state.select("query", F.explode(turn).alias("node"), F.col("beam.id").alias("held"))
         if opened.isEmpty():
@@ -199,7 +210,7 @@ def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, starts: DataFr
         asked = others.distinct()
         marked = F.transform("beam", lambda b: F.struct(b["likeness"].alias("likeness"), b["id"].alias("id"), (b["done"] | F.array_contains("turn", b["id"])).alias("done")))
         state = state.withColumn("turn", turn).withColumn("beam", marked).drop("turn")
-    return state.select("query", "beam.id")
+    return state.select("query", "beam")
 
 
 def nearest(table: DataFrame, is_query: F.Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -213,40 +224,38 @@ def nearest(table: DataFrame, is_query: F.Column, k: int = 20, id_col: str = "ve
     part. Repeated ids count as one row for each of their vectors.
     """
     rows = stored(usable_vectors(table, id_col, vector_col), "vectors")
-    distinct = rows.groupBy("digest").agg(F.min("id").alias("node"), F.min_by("vector", "id").alias("exact"))
+    distinct = rows.groupBy("digest").agg(F.min_by("vector", "id").alias("exact"))
     numbered = distinct.select("digest", F.xxhash64("digest").alias("node"), "exact")
-    longest = rows.mapInArrow(_longest, "most double").agg(F.max("most"), F.count(F.lit(1))).first()[0] or 1.0
+    longest = rows.mapInArrow(_longest, "most double").agg(F.max("most")).first()[0] or 1.0
+    # Single precision holds what a column of floats has; any other column keeps double precision.
+    single = table.schema[vector_col].dataType.simpleString() == "array<float>" and longest < 1e38
+    kind = np.float32 if single else np.float64
 
     def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Half-precision unit-scale vectors with the component that makes them equally long; queries have 0 there."""
+        """Vectors with the component that makes them equally long, in two parts."""
         for batch in batches:
-            v = _vectors(batch["exact"], np.float64) / longest if len(batch) else np.zeros((0, 1))
-            rest = np.sqrt(np.maximum(1 - (v**2).sum(1), 0))
-            own, asked = np.column_stack((v, rest)).astype(np.float16), np.column_stack((v, 0 * rest)).astype(np.float16)
-            yield batch.append_column("vector", pa.array([x.tobytes() for x in own], pa.binary())).append_column("asked", pa.array([x.tobytes() for x in asked], pa.binary()))
+            v = _vectors(batch["exact"]) if len(batch) else np.zeros((0, 1))
+            rest = np.sqrt(np.maximum(longest**2 - (v**2).sum(1), 0))
+            most = rest.astype(kind)
+            own = np.column_stack((v, most, rest - most)).astype(kind)
+            yield pa.record_batch([batch["digest"], batch["node"], pa.array([x.tobytes() for x in own], pa.binary())], names=["digest", "node", "vector"])
 
-    distinct = stored(numbered.mapInArrow(level, "digest string, node bigint, exact binary, vector binary, asked binary"), "distinct-vectors")
+    distinct = stored(numbered.mapInArrow(level, "digest string, node bigint, vector binary"), "distinct-vectors")
     nodes = distinct.select("node", "vector")
     count = nodes.count()
     sample = nodes.orderBy("node").limit(SAMPLE).toArrow()["vector"].combine_chunks()
-    trees = _fit_trees(_vectors(sample) if len(sample) else np.zeros((1, 1), np.float32), count)
-    graph = build_graph(nodes, trees, count)
+    trees = _fit_trees(_points(sample, kind) if len(sample) else np.zeros((1, 1)), count)
+    graph = build_graph(nodes, kind, trees, count)
 
     asking = rows.where(is_query).select(F.col("id").alias("query_id"), "digest").distinct().join(distinct.select("digest", "node"), "digest")
-    queries = stored(asking.select("node").distinct().join(distinct.select("node", "asked"), "node").select(F.col("node").alias("query"), F.col("asked").alias("vector")), "queries")
+    queries = stored(asking.select("node").distinct().join(nodes, "node").select(F.col("node").alias("query"), "vector"), "queries")
     starts = queries.select("query", F.col("query").alias("id"))
-    beams = _walk(queries, nodes, graph, starts)
-
-    exact = distinct.select("node", "exact")
-    pairs = beams.select("query", F.explode(F.slice("id", 1, 2 * k + 2)).alias("node")).join(exact, "node")
-    pairs = pairs.join(exact.select(F.col("node").alias("query"), F.col("exact").alias("own")), "query")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = (_vectors(batch["exact"], np.float64) * _vectors(batch["own"], np.float64)).sum(1) if len(batch) else []
-            yield pa.record_batch([batch["query"], batch["node"], pa.array(values, pa.float64())], names=["query", "node", "score"])
+    beams = _walk(queries, nodes, kind, graph, starts)
 
-    scored = pairs.select("query", "node", "exact", "own").mapInArrow(score, "query bigint, node bigint, score double")
+    # The query's own vector may be one of the best k + 1; nodes that tie with the last of them count too.
+    last = F.element_at("beam", F.least(F.lit(k + 1), F.size("beam")))["likeness"]
+    best = beams.withColumn("last", last).select("query", F.explode(F.filter("beam", lambda b: b["likeness"] >= F.col("last"))).alias("b"))
+    scored = best.select("query", F.col("b.id").alias("node"), F.col("b.likeness").alias("score"))
     # Of equal vectors no more than k + 1 can be in a result, the query's own row included.
     copies = rows.select("id", "digest").distinct().withColumn("copy", F.row_number().over(Window.partitionBy("digest").orderBy("id"))).where(F.col("copy") <= k + 1)
     copies = copies.join(distinct.select("digest", "node"), "digest").select("node", F.col("id").alias("vec_id"))
@@ -258,7 +267,7 @@ def nearest(table: DataFrame, is_query: F.Column, k: int = 20, id_col: str = "ve
 def _longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            yield pa.record_batch({"most": [float(np.sqrt((_vectors(batch["vector"], np.float64) ** 2).sum(1).max()))]})
+            yield pa.record_batch({"most": [float(np.sqrt((_vectors(batch["vector"]) ** 2).sum(1).max()))]})
 
 
 def neighbour_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm.neighbours import nearest
@@ -30,6 +31,20 @@ def test_finds_what_brute_force_finds(spark):
     assert all(abs(s - float(np.array(vectors[q]) @ np.array(vectors[i]))) < 1e-12 for q in got for i, s in got[q])
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_finds_the_nearest_in_a_large_group_of_near_equal_vectors(spark, kind):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=64) / 8 + rng.normal(size=(3000, 64)) * 0.001
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32 if kind == "float" else np.float64)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], f"vec_id bigint, embedding array<{kind}>").repartition(4)
+    got = {}
+    for r in nearest(table, F.col("id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    exact = vectors.astype(np.float64)
+    want = {q: set(np.argsort(-np.where(np.arange(3000) == q, -np.inf, exact @ exact[q]))[:20].tolist()) for q in range(0, 3000, 20)}
+    assert np.mean([len(got[q] & want[q]) / 20 for q in want]) > 0.9
+
+
 def test_few_rows_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1.0, 0.0])], "vec_id bigint, embedding array<double>")
     got = nearest(table, F.col("id") == 0).orderBy("rank").collect()
