@@ -26,7 +26,7 @@ _WORD = tb.all_bytes_but(_BREAKS + b" \t")
 _BREAK = ~tb.all_bytes_but(_BREAKS)
 _SECOND = tb.scramble(tb.FOLDED + np.uint64(1))
 #: Keys that a task gathers before it sums them up, and distinct ones that it holds before it hands them on.
-_GATHER, _HOLD = 1 << 22, 1 << 22
+_GATHER, _HOLD = 1 << 20, 1 << 21
 #: Phrase occurrences that one summary is meant to take in.
 _MASS = 1 << 23
 #: A filter has this many bits for each survivor, and at most 2^30 bits. A fuller one costs time, not results.
