@@ -257,7 +257,8 @@ def collocations(
     if None) stay, by score, then ``a``, then phrase.
     """
     counts = frequent_phrases(docs, longest, least, label_col, text_col)
-    totals = counts.where("words = 0").select("label", F.col("f").alias("n"))
+    # A table of its own is seen to be small, so the join with it needs no exchange by label.
+    totals = stored(counts.where("words = 0").select("label", F.col("f").alias("n")), "phrase-totals")
     phrases = counts.where("words > 1").select("label", "phrase", "words", F.col("f").alias("a"), F.split("phrase", " ").alias("parts"))
     inner = phrases.where("words > 2").select("label", "a", "parts", "words", F.explode(F.sequence(F.lit(2), F.col("words") - 1)).alias("size"))
     inner = inner.select("label", "a", "parts", "size", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("size") + 1)).alias("at"))
