@@ -3,8 +3,9 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from shoplens.operators import approx, returns, revenue
+from shoplens.operators import approx, funnel, inventory, returns, revenue
 from shoplens.sources.tables import RetailTables, csv_ingest
+from tests.builders import header, line, move, product, ret, store, tables
 
 T0 = dt.datetime(2024, 1, 5, 10, 11, 12)
 
@@ -54,3 +55,55 @@ def test_csv_with_quotes_and_both_time_spellings(spark, tmp_path):
     (tmp_path / "o.csv").write_text(head + "1,2,3,2024-01-05T10:11:12,a,b,c\n2,2,3,2024-01-05 10:11:12.5,a,b,c\n")
     times = [r.order_datetime for r in csv_ingest(spark, str(tmp_path / "o.csv"), "order_headers").collect()]
     assert times == [T0, T0.replace(microsecond=500000)]
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def small_chain(spark):
+    """Two stores called North, one without a name; two lines of product 1, one of them returned twice."""
+    return tables(
+        spark,
+        stores=[store(1, "North"), store(2, "South"), store(3, None), store(4, "North")],
+        products=[product(1, "Pen", unit_cost=4), product(2, None, unit_cost=1), product(3, "Ink", unit_cost=2)],
+        order_headers=[header(1, store_id=1), header(2, store_id=4), header(3, store_id=2), header(4, store_id=3), header(5, store_id=None), header(6, store_id=1)],
+        order_items=[line(11, 1, 1, 2, 10), line(12, 1, 2, 1, 5), line(21, 2, 1, 1, 10), line(31, 3, 3, 4, 3, 2), line(41, 4, 2, 1, 5), line(51, 5, 3, 1, 3), line(99, 9, 3, 1, 3)],
+        item_returns=[ret(1, 11, refund=8), ret(2, 11, refund=2), ret(3, 12, refund=5), ret(4, 41, refund=5), ret(5, 77, refund=1), ret(6, 31, refund=None)],
+        inventory_movements=[
+            move(1, "inbound", 10, 1, 1, "2024-01-10"),
+            move(2, "sale", 3, 1, 1, "2024-01-10"),
+            move(3, "sale", 2, 1, 1, "2024-01-12"),
+            move(3, "sale", 2, 1, 1, "2024-01-12"),
+            move(4, None, 1, 2, 3, "2024-01-11"),
+            move(5, "return", 1, 9, 1, "2024-01-11"),
+        ],
+    )
+
+
+def test_product_return_risk_and_profit(spark):
+    t = small_chain(spark)
+    assert rows(returns.product_return_risk(t)) == [("Pen", 3, 2, D("66.67"), D("10.00")), ("Ink", 6, 1, D("16.67"), D("0.00")), (None, 2, 0, D("0.00"), D("0.00"))]
+    # Pen 30 - 12 - 10, Ink 16 - 12, no name 10 - 2.
+    assert set(rows(returns.profit_after_returns(t))) == {("Pen", D("8.00")), ("Ink", D("4.00")), (None, D("8.00"))}
+
+
+def test_store_return_rate_and_totals(spark):
+    t = small_chain(spark)
+    assert set(rows(returns.store_return_rate(t))) == {("North", 3, 3, D("100.00"), D("15.00")), ("South", 1, 1, D("100.00"), D("0.00")), (None, 1, 0, D("0.00"), D("0.00"))}
+    assert rows(returns.revenue_vs_refunds(t)) == [(D("56.00"), D("21.00"), D("37.50"))]
+
+
+def test_inventory_beside_sales_and_day_by_day(spark):
+    t = small_chain(spark)
+    got = rows(inventory.inventory_vs_sales(t))
+    assert [r[2] for r in got] == sorted((r[2] for r in got), reverse=True)
+    assert set(got) == {("South", 3, 4, -1), ("North", 1, 2, 3), ("North", 2, 1, 0), ("North", 1, 1, 0), (None, 2, 1, 0)}
+    days = [dt.date(2024, 1, d) for d in (10, 12, 11, 11)]
+    assert rows(inventory.inventory_running_flow(t)) == [(1, 1, days[0], 7, 7), (1, 1, days[1], -4, 3), (2, 3, days[2], -1, -1), (9, 1, days[3], 1, 1)]
+
+
+def test_funnel_conversion_skips_absent_stages(spark):
+    headers = [header(i, status=s) for i, s in enumerate(["created"] * 4 + ["shipped"] * 3 + ["returned"] + ["DELIVERED"] * 2 + [None])]
+    got = rows(funnel.funnel_conversion(tables(spark, order_headers=headers)))
+    assert got == [("DELIVERED", 2, 1, D("200.00")), ("created", 4, 2, D("200.00")), ("shipped", 3, 4, D("75.00")), ("returned", 1, 3, D("33.33"))]
