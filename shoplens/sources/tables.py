@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.sources.schemas import SCHEMAS, TABLE_NAMES
@@ -57,17 +58,43 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def csv_ingest(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
-    """Read a comma-separated file with a header row into the declared schema of ``name``.
+# How a value of each type may be spelt in a text file. What doesn't match fails the read.
+_SPELLINGS = {
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?",
+    "boolean": "(?i)true|false",
+    "bigint": r"[+-]?\d+",
+    "int": r"[+-]?\d+",
+    "decimal(12,2)": r"[+-]?(\d+(\.\d{0,2}0*)?|\.\d{1,2}0*)",
+}
+# A code point that Unicode keeps out of all text, so no stored value can equal it.
+_NO_VALUE = "\ufdd0"
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column as the field's type; a value that doesn't fit raises an error."""
+    kind, text = field.dataType.simpleString(), F.col(field.name)
+    if kind == "string":
+        return text
+    value = F.when(text.rlike(f"^(?:{_SPELLINGS[kind]})$"), text.try_cast(field.dataType))
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name}: no {kind}: "), text)).cast(field.dataType)
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(wrong).alias(field.name)
 
-    Quotes inside quoted values are doubled. Times have a space or a ``T`` before
-    the hour and may have fractions of a second. ``multi_line`` allows line
-    breaks inside quoted values; each file is then read by one task. The header must
-    name the declared columns, and a value that does not fit its type fails
-    the read instead of turning into a null.
+
+def csv_ingest(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+    """Read comma-separated files with a header row into the declared schema of ``name``.
+
+    Quotes inside quoted values are doubled. An empty field is null, but ``""``
+    is empty text. Dates are ``YYYY-MM-DD``; times have a space or a ``T``
+    before the hour and may have fractions of a second; booleans are true and
+    false in any case. ``multi_line`` allows line breaks inside quoted values;
+    each file is then read by one task. The header must name the declared
+    columns. A value that does not fit its type fails the read: it becomes
+    neither null nor rounded.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name]])
+    read = (
+        spark.read.schema(texts)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
@@ -75,9 +102,12 @@ def csv_ingest(spark: SparkSession, path: str, name: str, multi_line: bool = Fal
         .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", _NO_VALUE)
+        .option("emptyValue", "")
         .option("multiLine", multi_line)
         .csv(path)
     )
+    return read.select(*(_typed(field) for field in SCHEMAS[name]))
 
 
 class RetailTables:
