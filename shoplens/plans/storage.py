@@ -17,9 +17,12 @@ def output_dir(spark: SparkSession, target: str | None, job: str) -> str:
     return target if target else fresh_output_dir(spark, job)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing whatever an earlier run left there."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing whatever an earlier run left there.
+
+    With ``partition_by`` each value of that column gets a folder of its own.
+    """
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
 
 
 # Tables a job writes at the same time. Each write is its own Spark job; running a few together keeps the
@@ -27,14 +30,16 @@ def write_table(df: DataFrame, path: str) -> None:
 PARALLEL_WRITES = 4
 
 
-def write_tables(builds: dict[str, Callable[[], DataFrame]], paths: dict[str, str], workers: int = PARALLEL_WRITES) -> None:
+def write_tables(
+    builds: dict[str, Callable[[], DataFrame]], paths: dict[str, str], workers: int = PARALLEL_WRITES, partition_by: str | None = None
+) -> None:
     """Write ``builds[name]()`` to ``paths[name]`` for every name, ``workers`` jobs at a time."""
     if workers <= 1:
         for name, build in builds.items():
-            write_table(build(), paths[name])
+            write_table(build(), paths[name], partition_by)
         return
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        pending = [pool.submit(lambda n=name, b=build: write_table(b(), paths[n])) for name, build in builds.items()]
+        pending = [pool.submit(lambda n=name, b=build: write_table(b(), paths[n], partition_by)) for name, build in builds.items()]
         for done in pending:
             done.result()
 
