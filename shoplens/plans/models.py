@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.models import classifiers, forecast, segments
+from shoplens.models import classifiers, forecast, recommend, segments
+from shoplens.models.features import DEFAULT_CUTOFF
 from shoplens.plans.storage import output_dir, table_path, write_table
 from shoplens.sources.tables import RetailTables
 
@@ -35,3 +36,13 @@ def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
 def store_product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Weekly unit forecast per store and product for the weeks after the sales history."""
     return forecast.store_product_demand_forecast(RetailTables.from_parquet(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store who bought what before the cut-off, write ten new products for each customer and return them as stored."""
+    target = output_dir(spark, target, "product_recommendations")
+    path, stage = table_path(target, "recommendations"), table_path(target, "_purchases")
+    t = RetailTables.from_parquet(spark, root)
+    write_table(recommend.purchases_before(t, DEFAULT_CUTOFF), stage)
+    write_table(recommend.product_recommendations(t, spark.read.parquet(stage)), path)
+    return spark.read.parquet(path)
