@@ -20,6 +20,7 @@ from shoplens.operators import (
     retention,
     returns,
     revenue,
+    stock,
     validation,
 )
 from shoplens.sources.tables import RetailTables, table_scan
@@ -47,6 +48,7 @@ executive_kpis = over_tables(revenue.executive_kpis)
 revenue_by_store = over_tables(revenue.revenue_by_store)
 revenue_by_channel = over_tables(revenue.revenue_by_channel)
 monthly_revenue_trend = over_tables(revenue.monthly_revenue_trend)
+revenue_subtotals = over_tables(revenue.revenue_subtotals)
 
 # validation
 orders_without_customers = over_tables(validation.orders_without_customers)
@@ -81,6 +83,7 @@ first_vs_repeat_revenue = over_tables(retention.first_vs_repeat_revenue)
 cohort_retention = over_tables(retention.cohort_retention)
 retention_by_segment = over_tables(retention.retention_by_segment)
 ltv_by_segment = over_tables(retention.ltv_by_segment)
+time_to_next_order = over_tables(retention.time_to_next_order)
 
 # performance
 product_revenue = over_tables(performance.product_revenue)
@@ -99,6 +102,7 @@ product_return_risk = over_tables(returns.product_return_risk)
 revenue_vs_refunds = over_tables(returns.revenue_vs_refunds)
 store_return_rate = over_tables(returns.store_return_rate)
 profit_after_returns = over_tables(returns.profit_after_returns)
+discount_depth_report = over_tables(returns.discount_depth_report)
 
 # inventory
 inventory_ledger = over_tables(inventory.inventory_ledger)
@@ -108,6 +112,8 @@ returns_restocked = over_tables(inventory.returns_restocked)
 inventory_vs_sales = over_tables(inventory.inventory_vs_sales)
 inventory_running_flow = over_tables(inventory.inventory_running_flow)
 inventory_as_of = over_tables(inventory.inventory_as_of)
+stock_age_report = over_tables(stock.stock_age_report)
+stock_change_at_sale = over_tables(stock.stock_change_at_sale)
 
 # facts and scorecards
 customer_value_summary = over_tables(facts.customer_value_summary)
