@@ -10,6 +10,8 @@ from shoplens.functions.running import with_running
 from shoplens.sources.tables import RetailTables
 
 _PAIR = ["store_id", "product_id"]
+#: How movements of a pair follow each other.
+_BY_TIME = (_PAIR, "day", ["at", "movement_id"])
 #: Units whose turnover one task follows at a time.
 UNITS_PER_BUCKET = 20_000
 _MICROS_PER_DAY = 86_400_000_000
@@ -51,6 +53,29 @@ def stock_change_at_sale(t: RetailTables) -> DataFrame:
     )
 
 
+def with_known_stock(moves: DataFrame) -> DataFrame:
+    """Movements (movement_id, store_id, product_id, at, signed), each id once, with known stock around them.
+
+    ``stock_before`` and ``stock`` start at 0 and never fall below it: units
+    beyond come from an unknown opening stock. ``all_in`` counts all units
+    received so far. ``day`` is the date of the movement.
+    """
+    moves = moves.dropDuplicates(["movement_id"]).withColumn("day", F.to_date("at")).withColumn("into", F.greatest("signed", F.lit(0)))
+    moves = with_running(moves, *_BY_TIME, {"net": ("sum", "signed"), "all_in": ("sum", "into")})
+    moves = with_running(moves, *_BY_TIME, {"low": ("min", "net")}, before=True)
+    # The lowest balance so far, if negative, is what came from the opening stock.
+    before = F.col("net") - F.col("signed") - F.least(F.lit(0), "low")
+    return moves.select("*", before.alias("stock_before"), (F.col("net") - F.least(F.lit(0), "low", "net")).alias("stock")).drop("net", "low")
+
+
+def sell_outs(moves: DataFrame) -> DataFrame:
+    """When known stock of a pair went from above 0 to 0, and when it next rose again: store_id, product_id, sold_out_at, restocked_at."""
+    known = with_known_stock(moves)
+    turns = known.where((F.col("stock_before") > 0) != (F.col("stock") > 0)).withColumn("restocked", F.when(F.col("stock") > 0, F.col("at")))
+    turns = with_running(turns, *_BY_TIME, {"restocked_at": ("min", "restocked")}, backwards=True)
+    return turns.where("stock = 0").select(*_PAIR, F.col("at").alias("sold_out_at"), "restocked_at")
+
+
 def stock_age_report(t: RetailTables) -> DataFrame:
     """For each receipt of stock: units left and how long those taken out had stayed, first in, first out.
 
@@ -59,25 +84,13 @@ def stock_age_report(t: RetailTables) -> DataFrame:
     outflows are both numbered through by unit; unit number u in is unit number u
     out, so no receipt has to be compared with any outflow.
     """
-    moves = (
-        t.inventory_movements.dropDuplicates(["movement_id"])
-        .select("movement_id", *_PAIR, F.col("movement_datetime").alias("at"), signed_delta().alias("signed"))
-        .withColumn("day", F.to_date("at"))
-        .withColumn("into", F.greatest("signed", F.lit(0)))
-        .withColumn("out", F.greatest(-F.col("signed"), F.lit(0)))
-    )
-    by_time = (_PAIR, "day", ["at", "movement_id"])
-    moves = with_running(moves, *by_time, {"all_in": ("sum", "into"), "all_out": ("sum", "out")}).withColumn("net", F.col("all_in") - F.col("all_out"))
-    moves = with_running(moves, *by_time, {"low": ("min", "net")}, before=True)
-    # What would have taken known stock below nothing came from the opening stock.
-    unknown_before = -F.least(F.lit(0), "low")
-    unknown = -F.least(F.lit(0), "low", "net")
-    moves = moves.withColumn("matched", F.col("out") - (unknown - unknown_before)).withColumn("unit", F.col("all_out") - unknown)
+    moves = with_known_stock(t.inventory_movements.select("movement_id", *_PAIR, F.col("movement_datetime").alias("at"), signed_delta().alias("signed")))
+    moves = moves.withColumn("matched", F.greatest(F.col("stock_before") - F.col("stock"), F.lit(0))).withColumn("unit", F.col("all_in") - F.col("stock"))
     # The moments at which units left, added up unit by unit. They need more than 64 bits.
     moves = moves.withColumn("moment", microseconds("at")).withColumn("spent", F.col("matched").cast("decimal(18,0)") * F.col("moment").cast("decimal(20,0)"))
 
     left = moves.where("matched > 0").select(*_PAIR, "at", "movement_id", "unit", "spent", "moment", "day")
-    left = with_running(left, *by_time, {"total": ("sum", "spent")})
+    left = with_running(left, *_BY_TIME, {"total": ("sum", "spent")})
     left = left.select(*_PAIR, "unit", F.col("unit").alias("gone"), "total", F.col("moment").alias("next"))
     received = moves.where("into > 0")
     receipt = F.struct("movement_id", "at", "into", "moment").alias("receipt")
