@@ -1,4 +1,10 @@
-"""Weekly demand forecast per store and product by exponential smoothing."""
+"""Weekly demand per store and product: a share of all units, times the units expected in all.
+
+Most pairs sell too little to show a season of their own. The season and the
+level therefore come from all units together, and each pair gets its share of
+the past year. That share leans towards what its store and product sell on
+their own, the more so the fewer units the pair has sold.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +15,13 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.tables import RetailTables
 
-# Weight of the latest week in the smoothed level, and how many weeks ahead are forecast.
-ALPHA = 0.3
 HORIZON_WEEKS = 4
+#: Weeks that shares and the level are taken from.
+SHARE_WEEKS, LEVEL_WEEKS = 52, 8
+#: A pair's own units weigh as much as this many expected from its store and product.
+EXPECTED_UNITS = 10.0
+_WEEK = dt.timedelta(days=7)
+_YEAR = 52 * _WEEK
 
 
 def weekly_units(t: RetailTables) -> DataFrame:
@@ -27,39 +37,69 @@ def weekly_units(t: RetailTables) -> DataFrame:
     )
 
 
-def store_product_demand_forecast(
-    t: RetailTables, alpha: float = ALPHA, horizon: int = HORIZON_WEEKS, history_end: dt.date | None = None
-) -> DataFrame:
-    """Forecast units for each of the ``horizon`` weeks after the history, per store and product.
+def last_full_week(t: RetailTables) -> dt.date | None:
+    """Monday of the latest week that the orders cover up to its Sunday; None without orders."""
+    latest = t.order_headers.agg(F.max(F.to_date("order_datetime"))).first()[0]
+    return latest and latest - dt.timedelta(days=(latest.weekday() + 1) % 7 + 6)
+
+
+def expected_totals(totals: dict[dt.date, float], first: dt.date, weeks: int = HORIZON_WEEKS) -> list[float]:
+    """Units expected in all in each week from ``first`` on, from the weeks before it.
 
-    Simple exponential smoothing with weeks without sales counted as zero:
-    the level after the last history week ``T`` is
-    ``alpha * sum_w units_w * (1 - alpha) ** (T - w)``, so zero weeks add
-    nothing and the level is one aggregation per series, with no calendar
-    of empty weeks to build. The forecast is that level for every future week.
+    That is the level of the last weeks, times how far the same weeks of last
+    year stood above theirs. Without a year of history the level stays.
     """
-    weekly = weekly_units(t)
-    if history_end is None:
-        history_end = weekly.agg(F.max("week")).head()[0]
-    # With no sales at all there is no series, and the forecast is empty.
-    last = F.lit(history_end or dt.date(1970, 1, 5)).cast("date")
-    age = (F.datediff(last, F.col("week")) / 7).cast("int")
-    level = (
-        weekly.where(F.col("week") <= last)
-        .groupBy("store_id", "product_id")
-        .agg(F.sum(F.col("units") * F.pow(F.lit(1.0 - alpha), age)).alias("s"))
-        .withColumn("level", F.col("s") * F.lit(alpha))
-    )
-    steps = F.sequence(F.lit(1), F.lit(horizon))
-    return level.select(
-        "store_id",
-        "product_id",
-        F.explode(steps).alias("step"),
-        "level",
-    ).select(
-        "store_id",
-        "product_id",
-        F.date_add(last, F.col("step") * 7).alias("week_start"),
-        F.col("step").cast("int").alias("weeks_ahead"),
-        F.col("level").alias("forecast_units"),
-    )
+
+    def mean(start: dt.date, count: int) -> float:
+        return sum(totals.get(start + k * _WEEK, 0) for k in range(count)) / count
+
+    level, before = mean(first - LEVEL_WEEKS * _WEEK, LEVEL_WEEKS), mean(first - _YEAR - LEVEL_WEEKS * _WEEK, LEVEL_WEEKS)
+    known = totals and min(totals) <= first - _YEAR - LEVEL_WEEKS * _WEEK and before > 0
+    # Three weeks around the same one last year, all of them before ``first``.
+    return [max(level * (mean(first - _YEAR + (k - 1) * _WEEK, 3) / before if known else 1.0), 0.0) for k in range(weeks)]
+
+
+def _shares(pairs: DataFrame, own: str) -> DataFrame:
+    """``pairs`` with ``own``, units of the past year, turned into each pair's share of all units."""
+    sold = F.greatest(F.col(own), F.lit(0)).cast("double")
+    per_store = pairs.groupBy("store_id").agg(F.sum(sold).alias("of_store"))
+    per_product = pairs.groupBy("product_id").agg(F.sum(sold).alias("of_product"))
+    total = per_store.agg(F.sum("of_store")).first()[0] or 0.0
+    if not total:
+        return pairs.withColumn(own, F.lit(0.0))
+    expected = F.col("of_store") * F.col("of_product") / total
+    leaning = expected * (sold + EXPECTED_UNITS) / (expected + EXPECTED_UNITS)
+    leant = pairs.join(per_store, "store_id").join(per_product, "product_id").withColumn(own, leaning).drop("of_store", "of_product")
+    return leant.withColumn(own, F.col(own) / leant.agg(F.sum(own)).first()[0])
+
+
+def store_product_demand_forecast(weekly: DataFrame, last_week: dt.date | None, horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """Forecast units per store, product and week: the last ``horizon`` full weeks, held out, and as many after them.
+
+    ``weekly`` comes from :func:`weekly_units`; it is read several times, so a job
+    stores it first. ``last_week`` is the Monday of the last full week. Held-out
+    weeks are forecast from the weeks before the first of them, and
+    ``actual_units`` holds what they sold; it is null for later weeks. Every pair
+    that sold anything up to the last full week has a row for each week.
+    """
+    if last_week is None:
+        return weekly.limit(0).selectExpr("store_id", "product_id", "week AS week_start", "0D AS forecast_units", "units AS actual_units")
+    weekly = weekly.where(F.col("week") <= last_week)
+    # One number per week, however many orders there are.
+    totals = {row.week: float(row.units) for row in weekly.groupBy("week").agg(F.sum("units").alias("units")).collect()}
+    held_out, later = last_week - (horizon - 1) * _WEEK, last_week + _WEEK
+
+    def year_before(first: dt.date) -> F.Column:
+        inside = (F.col("week") >= first - SHARE_WEEKS * _WEEK) & (F.col("week") < first)
+        return F.coalesce(F.sum(F.when(inside, F.col("units"))), F.lit(0))
+
+    sold = [F.coalesce(F.sum(F.when(F.col("week") == held_out + k * _WEEK, F.col("units"))), F.lit(0)) for k in range(horizon)]
+    pairs = weekly.groupBy("store_id", "product_id").agg(year_before(held_out).alias("then"), year_before(later).alias("now"), F.array(*sold).alias("sold"))
+    pairs = _shares(_shares(pairs, "then"), "now")
+
+    def week(first: dt.date, share: str, k: int, units: float) -> F.Column:
+        actual = F.col("sold")[k] if first == held_out else F.lit(None)
+        return F.struct(F.lit(first + k * _WEEK).alias("week_start"), (F.col(share) * units).alias("forecast_units"), actual.cast("bigint").alias("actual_units"))
+
+    weeks = [week(first, share, k, units) for first, share in ((held_out, "then"), (later, "now")) for k, units in enumerate(expected_totals({w: u for w, u in totals.items() if w < first}, first, horizon))]
+    return pairs.select("store_id", "product_id", F.inline(F.array(*weeks)))

@@ -33,9 +33,12 @@ def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
     return segments.customer_rfm_clusters(RetailTables.from_parquet(spark, root))
 
 
-def store_product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly unit forecast per store and product for the weeks after the sales history."""
-    return forecast.store_product_demand_forecast(RetailTables.from_parquet(spark, root))
+def store_product_demand_forecast(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the weekly units, then forecast the last four full weeks and the four after them from that copy."""
+    stage = table_path(output_dir(spark, target, "store_product_demand_forecast"), "_weekly_units")
+    t = RetailTables.from_parquet(spark, root)
+    write_table(forecast.weekly_units(t), stage)
+    return forecast.store_product_demand_forecast(spark.read.parquet(stage), forecast.last_full_week(t))
 
 
 def product_recommendations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

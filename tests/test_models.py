@@ -1,12 +1,15 @@
 """Models: quality on held-out data, the rows they score, and the forecast against a brute-force version."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shoplens.models import classifiers, forecast, segments
+from shoplens.plans import models as jobs
 from shoplens.sources.tables import RetailTables
+from tests.builders import header, line, product, store, tables
 from tests.conftest import data_dir
 from tests.oracle import duck
 
@@ -63,31 +66,71 @@ def test_rfm_clusters_cover_every_known_buyer_with_exact_measures(spark):
         assert 0 <= r.cluster < 4
 
 
-def test_demand_forecast_equals_brute_force_smoothing(spark):
+WEEK = dt.timedelta(days=7)
+
+
+def plain_forecast(weekly, first, weeks):
+    """``weekly`` maps (store, product, week) to units; only weeks before ``first`` are looked at."""
+    past = {k: u for k, u in weekly.items() if k[2] < first}
+    total = Counter()
+    for (_, _, week), units in past.items():
+        total[week] += units
+    year = {}
+    for (s, p, week), units in past.items():
+        year[s, p] = year.get((s, p), 0) + (units if week >= first - 52 * WEEK else 0)
+    everything = sum(year.values())
+    of_store, of_product = Counter(), Counter()
+    for (s, p), units in year.items():
+        of_store[s] += units
+        of_product[p] += units
+    expected = {(s, p): of_store[s] * of_product[p] / everything for s, p, _ in weekly}
+    leaning = {k: e * (year.get(k, 0) + 10) / (e + 10) for k, e in expected.items()}
+
+    def mean(start, count):
+        return sum(total[start + k * WEEK] for k in range(count)) / count
+
+    season = [mean(first + (k - 53) * WEEK, 3) / mean(first - 60 * WEEK, 8) for k in range(weeks)]
+    return {(*k, first + i * WEEK): v / sum(leaning.values()) * mean(first - 8 * WEEK, 8) * season[i] for k, v in leaning.items() for i in range(weeks)}
+
+
+def test_demand_forecast_equals_a_plain_one(spark):
     root = data_dir("sf0.001")
-    alpha = 0.3
-    rows = forecast.store_product_demand_forecast(RetailTables.from_parquet(spark, root), alpha=alpha, horizon=2).collect()
-    weekly = duck(root).sql(
-        """
-        SELECT o.store_id, i.product_id, CAST(date_trunc('week', o.order_datetime) AS DATE) AS week, SUM(i.quantity) AS units
-        FROM order_items i JOIN order_headers o USING (order_id)
-        WHERE o.store_id IN (SELECT store_id FROM stores) AND i.product_id IN (SELECT product_id FROM products)
-        GROUP BY ALL
-        """
-    ).fetchall()
-    last = max(w for _, _, w, _ in weekly)
-    series: dict = {}
-    for s, p, w, u in weekly:
-        series.setdefault((s, p), {})[w] = u
-    first = min(w for _, _, w, _ in weekly)
-    want = {}
-    for key, points in series.items():
-        level, week = 0.0, first
-        while week <= last:
-            level = alpha * points.get(week, 0) + (1 - alpha) * level
-            week += dt.timedelta(days=7)
-        want[key] = level
-    assert len(rows) == 2 * len(want)
-    for r in rows:
-        assert abs(r.forecast_units - want[(r.store_id, r.product_id)]) < 1e-9
-        assert r.week_start == last + dt.timedelta(days=7 * r.weeks_ahead)
+    t = RetailTables.from_parquet(spark, root)
+    last = forecast.last_full_week(t)
+    assert last + WEEK > t.order_headers.agg(F.max("order_datetime")).first()[0].date() - dt.timedelta(days=6) >= last
+    weekly = {(r.store_id, r.product_id, r.week): r.units for r in forecast.weekly_units(t).collect() if r.week <= last}
+    got = {(r.store_id, r.product_id, r.week_start): (r.forecast_units, r.actual_units) for r in forecast.store_product_demand_forecast(forecast.weekly_units(t), last).collect()}
+    held_out = last - 3 * WEEK
+    want = plain_forecast(weekly, held_out, 4) | plain_forecast(weekly, last + WEEK, 4)
+    assert got.keys() == want.keys() and len({k[2] for k in got}) == 8
+    for k, (units, actual) in got.items():
+        assert abs(units - want[k]) < 1e-9 and actual == (weekly.get(k, 0) if k[2] <= last else None)
+
+
+def test_demand_forecast_beats_recent_averages(spark, tmp_path):
+    root = data_dir("sf0.1")
+    found = jobs.store_product_demand_forecast(spark, root, str(tmp_path)).where("actual_units IS NOT NULL")
+    first = found.agg(F.min("week_start")).first()[0]
+    recent = spark.read.parquet(str(tmp_path / "_weekly_units")).where(F.col("week").between(first - 13 * WEEK, first - WEEK))
+    recent = recent.groupBy("store_id", "product_id").agg((F.sum("units") / 13).alias("usual"))
+    row = found.join(recent, ["store_id", "product_id"], "left").fillna(0.0, "usual").selectExpr(
+        "sum(pow(forecast_units - actual_units, 2)) AS own", "sum(pow(usual - actual_units, 2)) AS usual", "sum(actual_units) AS units", "min(forecast_units) AS least"
+    ).first()
+    assert row.units > 10_000 and row.least >= 0 and row.own <= 0.8 * row.usual
+
+
+def test_demand_forecast_without_a_year_of_history_or_any_order(spark):
+    t = tables(
+        spark,
+        stores=[store(1)],
+        products=[product(1), product(2)],
+        order_headers=[header(i, when=f"2024-01-{d:02}") for i, d in enumerate([1, 9, 16, 23, 30, 31])],
+        order_items=[line(i, i, 1 + i % 2, 2) for i in range(6)],
+    )
+    last = forecast.last_full_week(t)
+    rows = forecast.store_product_demand_forecast(forecast.weekly_units(t), last).collect()
+    assert last == dt.date(2024, 1, 22) and len(rows) == 16
+    # All that was known before the held-out weeks is one week with one order of two units.
+    assert sum(r.forecast_units for r in rows if r.week_start == dt.date(2024, 1, 1)) == 0 and sum(r.actual_units or 0 for r in rows) == 8
+    empty = t.replace(order_headers=t.order_headers.limit(0))
+    assert forecast.store_product_demand_forecast(forecast.weekly_units(empty), forecast.last_full_week(empty)).collect() == []
