@@ -11,12 +11,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.models.features import DEFAULT_CUTOFF, customer_history, cutoff_literal, line_features
+from shoplens.models.features import DEFAULT_CUTOFF, customer_history, cutoff_literal, line_features, staged
 from shoplens.sources.tables import RetailTables
 
 # The shared guest account; its orders belong to many people, so it is not scored for churn.
 GUEST_CUSTOMER_ID = 1000
 
+# Most lines that the return model is fitted on. More lines sharpen the trees little, and each level of each
+# tree reads them all.
+RETURN_FIT_LINES = 100_000
+
 # Share of customers held out from fitting, chosen by a fixed hash of the id.
 HOLDOUT_BUCKETS = 5
 
@@ -79,34 +83,24 @@ def _probability(scored: DataFrame) -> F.Column:
     return vector_to_array(scored["probability"])[1]
 
 
-def _staged(df: DataFrame, stage_dir: str | None) -> DataFrame:
-    """``df`` written once to ``stage_dir`` and read back, or ``df`` itself when no folder is given.
-
-    Fitting reads its input several times (category counts, bin bounds, one
-    pass per tree level); a stored copy keeps those passes from re-running the
-    feature joins and cuts the lineage, so a lost executor re-reads files
-    instead of recomputing the joins.
-    """
-    if not stage_dir:
-        return df
-    df.write.mode("overwrite").parquet(stage_dir)
-    return df.sparkSession.read.parquet(stage_dir)
-
-
 def return_risk_model(
-    t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF, seed: int = 7, stage_dir: str | None = None
+    t: RetailTables, cutoff: dt.datetime = DEFAULT_CUTOFF, seed: int = 7, stage_dir: str | None = None, fit_lines: int = RETURN_FIT_LINES
 ) -> DataFrame:
     """Return probability of every line of a known order placed on or after ``cutoff``.
 
     The label of a line is whether any return names it. The model is fitted
     on lines of orders before ``cutoff`` with features of the line, its order
     (not its status) and its product; returns data never enters a feature.
+    Of those lines about ``fit_lines`` are used, picked by a hash of their id;
+    all lines from ``cutoff`` on are scored.
     With ``stage_dir`` the labelled lines are stored there once before fitting.
     """
     returned = t.item_returns.select("order_item_id").distinct().withColumn("label", F.lit(1.0))
-    lines = _staged(line_features(t).join(returned, "order_item_id", "left").fillna({"label": 0.0}), stage_dir)
+    lines = staged(line_features(t).join(returned, "order_item_id", "left").fillna({"label": 0.0}), stage_dir)
     train = lines.where(F.col("order_datetime") < cutoff_literal(cutoff))
     score = lines.where(F.col("order_datetime") >= cutoff_literal(cutoff))
+    share = min(fit_lines / max(train.count(), 1), 1.0)
+    train = train.where(F.pmod(F.xxhash64("order_item_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # Trees take no missing values; -1 stands for unknown (no valid value here is negative but the amounts,
     # and those are never missing together with a valid line).
     train, score = train.fillna(-1.0, subset=list(LINE_NUMERIC)), score.fillna(-1.0, subset=list(LINE_NUMERIC))
@@ -148,7 +142,7 @@ def customer_churn_model(
     scored, and the held-out fifth gives an honest quality estimate. With
     ``stage_dir`` the customer features are stored there once before fitting.
     """
-    population = _staged(churn_population(t, cutoff), stage_dir).fillna(-1.0, subset=list(CUSTOMER_NUMERIC))
+    population = staged(churn_population(t, cutoff), stage_dir).fillna(-1.0, subset=list(CUSTOMER_NUMERIC))
     model = _fitted(population.where(~F.col("held_out")), CUSTOMER_NUMERIC, CUSTOMER_CATEGORICAL, seed, depth=3)
     scored = model.transform(population)
     return scored.select("customer_id", _probability(scored).alias("churn_probability"))

@@ -19,6 +19,20 @@ def cutoff_literal(cutoff: dt.datetime) -> F.Column:
     return F.lit(cutoff).cast("timestamp_ntz")
 
 
+def staged(df: DataFrame, stage_dir: str | None) -> DataFrame:
+    """``df`` written once to ``stage_dir`` and read back, or ``df`` itself when no folder is given.
+
+    Fitting reads its input several times (category counts, bin bounds, one
+    pass per tree level); a stored copy keeps those passes from re-running the
+    feature joins and cuts the lineage, so a lost executor re-reads files
+    instead of recomputing the joins.
+    """
+    if not stage_dir:
+        return df
+    df.write.mode("overwrite").parquet(stage_dir)
+    return df.sparkSession.read.parquet(stage_dir)
+
+
 def line_features(t: RetailTables) -> DataFrame:
     """Every line of a known order with features of the line, its order (not its status) and its product."""
     orders = t.order_headers.select(

@@ -10,7 +10,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.models.features import customer_history
+from shoplens.models.features import customer_history, staged
 from shoplens.sources.tables import RetailTables
 
 # Number of segments.
@@ -20,13 +20,15 @@ SHARED_ACCOUNTS = (1000,)
 
 
 def customer_rfm_clusters(
-    t: RetailTables, as_of: dt.datetime | None = None, k: int = CLUSTERS, seed: int = 3
+    t: RetailTables, as_of: dt.datetime | None = None, k: int = CLUSTERS, seed: int = 3, stage_dir: str | None = None
 ) -> DataFrame:
     """One row per known buying customer, shared accounts left out: recency, frequency and spend, and the k-means segment they fall in.
 
     Features are log-scaled and standardised so no single measure dominates
     the distance. ``as_of`` defaults to the day after the latest order. Each
-    k-means iteration is a distributed pass over the customer table.
+    k-means iteration is a distributed pass over the customer table. With
+    ``stage_dir`` the measures are stored there once, so that those passes and the
+    scoring don't repeat the joins behind them.
     """
     if as_of is None:
         latest = t.order_headers.agg(F.max("order_datetime")).head()[0]
@@ -42,6 +44,7 @@ def customer_rfm_clusters(
         F.log1p("orders").alias("f"),
         F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))).alias("m"),
     )
+    logged = staged(logged, stage_dir)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),

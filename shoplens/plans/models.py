@@ -28,9 +28,10 @@ def customer_churn_model(spark: SparkSession, root: str, target: str | None = No
     return spark.read.parquet(path)
 
 
-def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Recency, frequency and spend segments of every buying customer."""
-    return segments.customer_rfm_clusters(RetailTables.from_parquet(spark, root))
+def customer_rfm_clusters(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store every buying customer's recency, frequency and spend, and group the customers by them."""
+    stage = table_path(output_dir(spark, target, "customer_rfm_clusters"), "_measures")
+    return segments.customer_rfm_clusters(RetailTables.from_parquet(spark, root), stage_dir=stage)
 
 
 def store_product_demand_forecast(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

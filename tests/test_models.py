@@ -32,10 +32,11 @@ def test_churn_model_quality_on_held_out_customers(spark, tmp_path):
     assert _auc(held_out, "churn_probability") >= 0.58
 
 
-def test_return_risk_model_scores_every_later_line(spark):
-    root = data_dir("sf0.01")
+def test_return_risk_model_scores_every_later_line(spark, tmp_path):
+    root = data_dir("sf0.1")
     t = RetailTables.from_parquet(spark, root)
-    scored = classifiers.return_risk_model(t)
+    # Fitted on a third of the earlier lines.
+    scored = jobs.return_risk_model(spark, root, str(tmp_path))
     expected = duck(root).sql(
         "SELECT COUNT(*) FROM order_items i JOIN order_headers o USING (order_id) WHERE o.order_datetime >= TIMESTAMP '2025-07-01'"
     ).fetchall()[0][0]
@@ -43,7 +44,7 @@ def test_return_risk_model_scores_every_later_line(spark):
     labels = t.item_returns.select("order_item_id").distinct().withColumn("label", F.lit(1.0))
     joined = scored.join(labels, "order_item_id", "left").fillna({"label": 0.0})
     assert joined.where((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count() == 0
-    assert _auc(joined, "return_probability") >= 0.6
+    assert joined.count() > 10_000 and _auc(joined, "return_probability") >= 0.64
 
 
 def test_rfm_clusters_cover_every_known_buyer_with_exact_measures(spark):
