@@ -2,7 +2,8 @@
 
 Characters have 7-bit codes: ASCII its own, and all others share the codes
 that ASCII text leaves free. With A-Z read as a-z, their codes are free too.
-So a model never has more than 2**21 trigrams, whatever the size of the corpus.
+So a model of order three never has more than 2**21 grams, whatever the size of
+the corpus; one of order four grows with the corpus for longer.
 """
 
 from __future__ import annotations
@@ -40,16 +41,16 @@ def codes(data: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray]:
     return code, np.concatenate(([0], np.cumsum(begins)))
 
 
-def grams(data: np.ndarray, offsets: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray]:
-    """For each character its packed trigram, which ends in it, and each row's bounds; code 0 stands before a row."""
+def grams(data: np.ndarray, offsets: np.ndarray, fold: bool, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """For each character its packed gram, which ends in it, and each row's bounds; code 0 stands before a row."""
     code, before = codes(data, fold)
     bounds = before[offsets]
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    at = np.arange(len(code)) + (rows + 1) * (ORDER - 1)
-    padded = np.zeros(len(code) + (ORDER - 1) * (len(bounds) - 1), np.int32)
+    at = np.arange(len(code)) + (rows + 1) * (order - 1)
+    padded = np.zeros(len(code) + (order - 1) * (len(bounds) - 1), np.int32)
     padded[at] = code
     packed = padded.copy()
-    for back in range(1, ORDER):
+    for back in range(1, order):
         packed[back:] |= padded[:-back] << (BITS * back)
     return packed[at], bounds
 
@@ -59,6 +60,7 @@ class CharModel(NamedTuple):
 
     hashes: np.ndarray
     values: np.ndarray
+    order: int = ORDER
 
     def _find(self, level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         wanted = _hashed(level, keys)
@@ -68,7 +70,7 @@ class CharModel(NamedTuple):
     def log_probability(self, keys: np.ndarray) -> np.ndarray:
         """The log probability of each gram's last character after the others."""
         out, todo = np.zeros(len(keys)), np.arange(len(keys))
-        for level in range(ORDER, 0, -1):
+        for level in range(self.order, 0, -1):
             own = keys[todo] & ((1 << BITS * level) - 1)
             seen, value = self._find(level, own)
             out[todo[seen]] += value[seen]
@@ -93,17 +95,17 @@ def _discounts(counts: np.ndarray, modified: bool) -> np.ndarray:
     return np.array([0.0, *each])[np.minimum(counts, 3)]
 
 
-def fit(keys: np.ndarray, counts: np.ndarray, modified: bool) -> CharModel:
-    """A model from distinct trigrams and their counts, with one discount or (``modified``) three.
+def fit(keys: np.ndarray, counts: np.ndarray, modified: bool, order: int = ORDER) -> CharModel:
+    """A model from distinct grams of ``order`` characters and their counts, with one discount or (``modified``) three.
 
     Below the highest order a gram counts by how many different characters it follows.
     """
-    levels = {ORDER: (keys, counts)}
-    for level in range(ORDER - 1, 0, -1):
+    levels = {order: (keys, counts)}
+    for level in range(order - 1, 0, -1):
         levels[level] = np.unique(levels[level + 1][0] & ((1 << BITS * level) - 1), return_counts=True)
     hashes, values = [], []
     lower_keys, lower = np.zeros(1, np.int64), np.array([1 / (1 << BITS)])
-    for level in range(1, ORDER + 1):
+    for level in range(1, order + 1):
         own, n = levels[level]
         off = _discounts(n, modified)
         contexts, which = np.unique(own >> BITS, return_inverse=True)
@@ -117,24 +119,25 @@ def fit(keys: np.ndarray, counts: np.ndarray, modified: bool) -> CharModel:
         lower_keys, lower = own[order_by], p[order_by]
     hashed, value = np.concatenate(hashes), np.concatenate(values).astype(np.float32)
     by_hash = np.argsort(hashed)
-    return CharModel(hashed[by_hash], value[by_hash])
+    return CharModel(hashed[by_hash], value[by_hash], order)
 
 
-def fit_models(labelled: DataFrame, fold: bool, modified: bool = False) -> dict[str, CharModel]:
+def fit_models(labelled: DataFrame, fold: bool, modified: bool = False, order: int = ORDER) -> dict[str, CharModel]:
     """One model for each value of ``label``, from all of its texts (columns ``label``, ``text``).
 
-    Spark counts the trigrams; the driver gets at most 2**21 of them for each label.
+    Spark counts the grams; the driver gets the distinct ones, at most 2**(7 * order) for each label.
     """
+    width = BITS * order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch["label"].dictionary_encode()
             which = names.indices.to_numpy().astype(np.int64)
             for a, b, data, offsets in tb.sliced_texts(batch["text"]):
-                found, bounds = grams(data, offsets, fold)
-                keys, n = np.unique((np.repeat(which[a:b], np.diff(bounds)) << (BITS * ORDER)) | found, return_counts=True)
-                label = names.dictionary.take(pa.array(keys >> (BITS * ORDER)))
-                yield pa.record_batch([label.cast(pa.string()), pa.array(keys & ((1 << BITS * ORDER) - 1)), pa.array(n)], names=["label", "gram", "n"])
+                found, bounds = grams(data, offsets, fold, order)
+                keys, n = np.unique((np.repeat(which[a:b], np.diff(bounds)) << width) | found, return_counts=True)
+                label = names.dictionary.take(pa.array(keys >> width))
+                yield pa.record_batch([label.cast(pa.string()), pa.array(keys & ((1 << width) - 1)), pa.array(n)], names=["label", "gram", "n"])
 
     counted = labelled.select("label", "text").where("label is not null").mapInArrow(count, "label string, gram bigint, n bigint")
     table = counted.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
@@ -143,20 +146,28 @@ def fit_models(labelled: DataFrame, fold: bool, modified: bool = False) -> dict[
     for name in sorted(label.unique().to_pylist()):
         own = np.array(pa.compute.equal(label, name))
         keys, counts = gram.to_numpy()[own], n.to_numpy()[own]
-        models[name] = fit(keys[order := np.argsort(keys)], counts[order], modified)
+        by_key = np.argsort(keys)
+        models[name] = fit(keys[by_key], counts[by_key], modified, order)
     return models
 
 
 def cross_entropies(data: np.ndarray, offsets: np.ndarray, models: list[CharModel], fold: bool) -> tuple[np.ndarray, np.ndarray]:
     """Nats per character of each row (first axis) under each model, and the rows' numbers of characters."""
-    keys, bounds = grams(data, offsets, fold)
-    place = np.zeros(1 << BITS * ORDER, np.int32)
-    place[keys] = 1
-    distinct = np.flatnonzero(place)
-    place[distinct] = np.arange(len(distinct))
-    at, sizes = place[keys], np.diff(bounds)
-    out = np.zeros((len(sizes), len(models)))
-    for k, model in enumerate(models):
-        sums = np.concatenate(([0.0], np.cumsum(model.log_probability(distinct)[at])))
-        out[:, k] = (sums[bounds[:-1]] - sums[bounds[1:]]) / np.maximum(sizes, 1)
-    return out, sizes
+    sums, bounds = running_nats(data, offsets, models, fold)
+    sizes = np.diff(bounds)
+    return np.column_stack([(s[bounds[1:]] - s[bounds[:-1]]) / np.maximum(sizes, 1) for s in sums] or [np.zeros((len(sizes), 0))]), sizes
+
+
+def running_nats(data: np.ndarray, offsets: np.ndarray, models: list[CharModel], fold: bool) -> tuple[list[np.ndarray], np.ndarray]:
+    """Under each model, the nats of all characters before each one, and each row's bounds among the characters."""
+    order = models[0].order if models else ORDER
+    keys, bounds = grams(data, offsets, fold, order)
+    if order <= ORDER:
+        place = np.zeros(1 << BITS * order, np.int32)
+        place[keys] = 1
+        distinct = np.flatnonzero(place)
+        place[distinct] = np.arange(len(distinct))
+        at = place[keys]
+    else:
+        distinct, at = np.unique(keys, return_inverse=True)
+    return [np.concatenate(([0.0], np.cumsum(-model.log_probability(distinct)[at]))) for model in models], bounds

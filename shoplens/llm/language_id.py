@@ -58,7 +58,8 @@ def _judged(docs: DataFrame, learn_from: Column | None, tolerance: float, id_col
     agreed = judged.where(F.col("carried.learned") & (F.col("carried").getField(lang_col) == F.col("lang_pred")))
     bounds = agreed.groupBy("lang_pred").agg(F.percentile_approx("nats", 1 - tolerance, 10_000).alias("most"))
     near = F.col("most").isNull() | (F.col("nats") <= F.col("most"))
-    return judged.join(bounds, "lang_pred", "left").withColumn("accepted", near & (F.col("lang_pred") != UNKNOWN))
+    # Read back, the bounds are seen to be few, so the texts of a common language need not meet in one task.
+    return judged.join(stored(bounds, "language-bounds"), "lang_pred", "left").withColumn("accepted", near & (F.col("lang_pred") != UNKNOWN))
 
 
 def identify_languages(

@@ -83,18 +83,28 @@ def test_rejection_leaves_ordinary_texts(spark):
 
 def test_poor_texts_have_high_perplexity(spark):
     rng = random.Random(3)
-    rows = language_texts(3, 300)
+    rows = language_texts(3, 1500)
     poor = [(lang, "".join(rng.sample(t, len(t)))) for lang, t in rows[:60]]
     docs = labelled(spark, rows + poor + [("en", None), ("xx", "the and")]).withColumn("good", F.lit("clash"))
     got = defaultdict(list)
-    for r in score_quality(docs, (F.col("doc_id") < 300) & (F.col("doc_id") % 2 == 0)).collect():
-        got["null" if r.doc_id == 360 else "other" if r.doc_id == 361 else "poor" if r.doc_id >= 300 else "fine" if r.doc_id % 2 else "learned"].append(r.good)
+    for r in score_quality(docs, docs.where("doc_id < 1500 AND doc_id % 2 = 0")).collect():
+        got["null" if r.doc_id == 1560 else "other" if r.doc_id == 1561 else "poor" if r.doc_id >= 1500 else "fine" if r.doc_id % 2 else "learned"].append(r.good)
     assert np.mean(got["fine"]) > 0.9 and np.mean(got["poor"]) < 0.1
     assert got["null"] == [False] and got["other"] == [True]
 
 
+def test_one_strange_word_makes_a_long_text_poor(spark):
+    rows = language_texts(4, 400)
+    rows = [(lang, " ".join([t] * 5)) for lang, t in rows]
+    strange = [(lang, f"{t[: len(t) // 2]} zxqvkj {t[len(t) // 2 :]}") for lang, t in rows[:40]]
+    docs = labelled(spark, rows + strange)
+    got = {r.doc_id: r for r in score_quality(docs, docs.where("doc_id < 400 AND doc_id % 2 = 0")).collect()}
+    assert np.mean([got[i].good for i in range(1, 400, 2)]) > 0.9
+    assert not any(got[400 + i].good for i in range(40)) and np.mean([got[400 + i].worst > 2 * got[400 + i].perplexity for i in range(40)]) > 0.9
+
+
 def test_nothing_learned_and_empty_table(spark):
     docs = table(spark, ["a text", None])
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
-    assert sorted(r.good for r in score_quality(docs, F.lit(False)).collect()) == [False, False]
-    assert identify_languages(docs.where("false")).count() == score_quality(docs.where("false"), F.lit(True)).count() == 0
+    assert sorted(r.good for r in score_quality(docs, docs.where("false")).collect()) == [False, False]
+    assert identify_languages(docs.where("false")).count() == score_quality(docs.where("false"), docs).count() == 0
