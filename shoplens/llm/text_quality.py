@@ -59,12 +59,13 @@ def score_quality(
     are null or empty have no perplexity and are not good; without bounds nothing
     else is poor. An input column with a result's name gives way to the result.
     """
-    # Read back, the ids are seen to be few if they are, and then no text is shuffled to find the trusted ones.
     known = stored(trusted.select(F.col(f"`{id_col}`").cast("bigint").alias("id")).where("id IS NOT NULL").distinct(), "trusted-ids")
     calibrates = F.pmod(F.xxhash64("id"), F.lit(_CALIBRATE)) == 0
     rows = packed(docs, id_col, text_col)
     rows = rows.withColumn("label", F.col("carried").getField(lang_col).cast("string"))
-    models = char_model.fit_models(rows.select("id", "label", "text").where("text != ''").join(known.where(~calibrates), "id", "left_semi"), fold=False, modified=True, order=ORDER)
+    # As many ids as documents may be trusted, so they are never sent to every task. Each text moves once.
+    learned = rows.select("id", "label", "text").where("text != ''").join(known.where(~calibrates).hint("merge"), "id", "left_semi")
+    models = char_model.fit_models(learned, fold=False, modified=True, order=ORDER)
     names = {name: k for k, name in enumerate(models)}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
