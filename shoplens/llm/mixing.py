@@ -106,8 +106,8 @@ def mix_sources(
     ``first_slot`` (null if nothing is taken). Documents without a source form
     one of their own. The same input and seed give the same mix.
     """
-    kept = [*PLACE, "carried", *(["text"] if keep_text else [])]
-    source = packed(docs, id_col, text_col)
+    kept = [*PLACE, "carried"]
+    source = texts = packed(docs, id_col, text_col)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,15 +117,14 @@ def mix_sources(
     source = source.select(*PLACE, "carried", "text").mapInArrow(counted, with_fields(source, kept, "size bigint"))
     name = F.col("carried").getField(source_col).cast("string")
     sized = source.select(
-        *(["carried", "text"] if keep_text else ["carried"]),
+        *kept,
         F.coalesce(name, F.lit("")).alias("origin"),
         name.isNull().alias("unnamed"),
         "size",
         F.xxhash64(F.lit(seed), "place_id", "place_text").alias("order"),
-        *("place_id", "place_text"),
     )
-    sized = _running(sized, F.pmod("order", F.lit(_BANDS)), ["order", "place_id", "place_text"], F.col("size"), "start")
-    laid = stored(sized.drop("order", "place_id", "place_text"), "laid-out-sources")
+    sized = _running(sized, F.pmod("order", F.lit(_BANDS)), ["order", *PLACE], F.col("size"), "start")
+    laid = stored(sized.drop("order", *([] if keep_text else PLACE)), "laid-out-sources")
     sizes = laid.groupBy(*_SOURCE).agg(F.sum("size").alias("source_size"))
     total = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = max(1, min(longest_block, total >> 20))
@@ -153,6 +152,11 @@ def mix_sources(
     placed = laid.withColumn("place", F.when(F.col("size") > 0, F.col("start")))
     mixed = placed.join(taken, [*_SOURCE, "place"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
     mixed = mixed.join(sources.select(*_SOURCE, "source_size", "target"), _SOURCE)
+    if keep_text:
+        # Texts move once, at the end. Rows that share id and text need one copy of it.
+        earlier = F.lag(F.lit(1)).over(Window.partitionBy(*PLACE).orderBy("place_id"))
+        single = texts.select(*PLACE, "text", earlier.alias("again")).where("again IS NULL").drop("again")
+        mixed = mixed.join(single, list(PLACE))
     return unpacked(mixed, docs, text_col, "text" if keep_text else None, ["size", "source_size", "target", "taken", "first_slot"])
 
 

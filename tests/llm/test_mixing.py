@@ -48,3 +48,10 @@ def test_every_stretch_of_the_mix_has_the_shares(spark):
 def test_no_words_and_empty_table(spark):
     assert [r.taken for r in mix_sources(table(spark, ["", None]), [1]).collect()] == [0, 0]
     assert mix_sources(table(spark, ["a"]).where("false"), [1]).count() == 0
+
+
+def test_texts_come_back_to_repeated_rows(spark):
+    rows = [(1, "a b c", "s", "x"), (1, "a b c", "s", "y"), (1, "a b c", "t", "x"), (None, "d", "s", "x"), (2, None, "t", "x"), (3, "", None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, again string")
+    mixed = mix_sources(docs, [5, 2, 1], keep_text=True)
+    assert mixed.columns[:4] == docs.columns and sorted(map(str, mixed.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
