@@ -9,11 +9,10 @@ one.
 from __future__ import annotations
 
 from difflib import SequenceMatcher
+from functools import reduce
 from typing import NamedTuple
 
 TEXT = "#"
-#: The longest group, in tokens, that is looked for as a repetition.
-LONGEST_GROUP = 24
 
 
 class Stream(NamedTuple):
@@ -27,11 +26,20 @@ def fold_repeats(tokens: list[str]) -> Stream:
     """Keep one of each run of equal neighbouring groups."""
     kept: list[str] = []
     places: list[int] = []
+    # Where each token stands, so that only groups that end alike are compared.
+    seen: dict[str, list[int]] = {}
     for token in tokens:
         kept.append(token)
         places.append(len(kept) - 1)
-        for size in range(1, min(LONGEST_GROUP, len(kept) // 2) + 1):
-            if kept[-1] == kept[-1 - size] and kept[-size:] == kept[-2 * size : -size]:
+        own = seen.setdefault(token, [])
+        own.append(len(kept) - 1)
+        for at in own[-2::-1]:
+            size = len(kept) - 1 - at
+            if 2 * size > len(kept):
+                break
+            if kept[-size] == kept[-2 * size] and kept[-size:] == kept[-2 * size : -size]:
+                for gone in kept[-size:]:
+                    seen[gone].pop()
                 del kept[-size:]
                 places[-1] = len(kept) - 1
                 # The folded group's other tokens are the last ones with places beyond the end.
@@ -52,16 +60,20 @@ def align(wrapper: list[str], tokens: list[str]) -> list[tuple[str, int, int, in
     return SequenceMatcher(None, wrapper, tokens, autojunk=False).get_opcodes()
 
 
+def merge(one: list[Slot], other: list[Slot]) -> list[Slot]:
+    """The pattern of all streams behind two patterns; what either lacks is optional."""
+    merged: list[Slot] = []
+    for kind, a, b, c, d in align([s.token for s in one], [s.token for s in other]):
+        if kind == "equal":
+            merged += [Slot(s.token, s.optional or t.optional) for s, t in zip(one[a:b], other[c:d], strict=True)]
+        else:
+            merged += [Slot(s.token, True) for s in (*one[a:b], *other[c:d])]
+    return merged
+
+
 def infer(streams: list[list[str]]) -> list[Slot]:
     """The pattern of several folded streams; what some of them lack is optional."""
-    wrapper = [Slot(t, False) for t in streams[0]] if streams else []
-    for tokens in streams[1:]:
-        merged: list[Slot] = []
-        for kind, a, b, c, d in align([s.token for s in wrapper], tokens):
-            merged += wrapper[a:b] if kind == "equal" else [Slot(s.token, True) for s in wrapper[a:b]]
-            merged += [] if kind == "equal" else [Slot(t, True) for t in tokens[c:d]]
-        wrapper = merged
-    return wrapper
+    return reduce(merge, ([Slot(t, False) for t in tokens] for tokens in streams)) if streams else []
 
 
 def slots_of(wrapper: list[Slot], tokens: list[str]) -> list[int]:

@@ -29,6 +29,35 @@ def test_page_without_article_loses_lines_that_its_host_repeats(spark):
     assert got[3] == "Welcome to us\nHead 1\nline 1 0\nAll rights"
 
 
+def test_names_on_wrappers_and_headings_do_not_hide_the_article(spark):
+    pages = {
+        '<div class="layout has-sidebar"><article><p>Hello world</p></article></div>': "Hello world",
+        '<div class="sidebar"><main><p>Hello</p></main><p>no</p></div>': "Hello",
+        '<article><h2 id="related-work">Related work</h2><p id="search-costs">Costs</p><h2 class="section-header">Next</h2><h3 id="comments">On comments</h3></article>': "Related work\nCosts\nNext\nOn comments",
+        "<header>Site</header><article><header><h1>Title</h1></header><p>Body</p><footer>no</footer></article>": "Title\nBody",
+        "<article><p>A teaser</p></article><div><p>The real body is longer</p><p>and goes on.</p></div>": "The real body is longer\nand goes on.",
+        "<aside><article><p>Read this too</p></article></aside><div><p>Body</p></div>": "Body",
+        '<article><p>Body</p><div class="cookie-notice">no</div><div id="ads">no</div><div class="x comments">no</div></article>': "Body",
+    }
+    assert run(spark, [(f"http://host{i}/", page) for i, page in enumerate(pages)]) == list(pages.values())
+
+
+def test_rare_templates_of_a_large_host_lose_its_fixed_lines_too(spark):
+    """Eighty templates, one page or two each, with the same line of notice in front."""
+    extra = ["<hr>", "<table><tr><td></td></tr></table>", "<dl><dt></dt></dl>", "<figure></figure>", "<pre></pre>", "<center></center>", "<section></section>"]
+
+    def page(k):
+        return "<div><b>Welcome to us</b></div>" + "".join(e for i, e in enumerate(extra) if k >> i & 1) + f"<div><p>Story {k}</p><p>of {k} words</p></div>"
+
+    assert run(spark, [("http://large/", page(k)) for k in range(80)]) == [f"Story {k}\nof {k} words" for k in range(80)]
+
+
+def test_long_groups_are_seen_to_repeat():
+    group = [f"t{i}" for i in range(40)]
+    folded = fold_repeats(["a", *group * 3, "b", *group])
+    assert folded.tokens == ["a", *group, "b", *group] and folded.places[41:43] == [1, 2] and folded.places[-1] == 81
+
+
 def test_repeated_and_optional_groups():
     a = fold_repeats("ul li # /li li # /li li # /li /ul p # /p".split())
     assert a.tokens == "ul li # /li /ul p # /p".split() and a.places == [0, 1, 2, 3, 1, 2, 3, 1, 2, 3, 4, 5, 6, 7]
