@@ -6,15 +6,11 @@ can arrive before their order. A row delivered again under its key replaces
 the older version, also when it moved to another order or month; shipments
 have no key, so theirs only add up. Every batch is first stored under its own
 ``batch_id`` folder. Then the facts of the orders it touches are recomputed
-from the newest versions of their rows.
-
-The fact table is laid out by order month, and each version rewrites only the
-months that hold or held a touched order; a manifest maps every month to the version
-folder that holds its current rows. A version becomes current when its
-manifest is written, so a run stopped part-way leaves the previous version
-current, and a rerun of the batch rebuilds the same version from the same
-stored inputs. Replaying a committed batch changes nothing. Older version
-folders are left in place for readers still using them.
+from the newest versions of their rows, and Spark replaces the months that hold
+or held one of them.
+
+Everything is worked out from the stored batches, so merging a batch again, after
+a stop or by mistake, leaves the table as it should be.
 """
 
 from __future__ import annotations
@@ -27,7 +23,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.measures import month_label
 from shoplens.operators.facts import order_facts
-from shoplens.plans.storage import batch_ids, folder_names
+from shoplens.plans.storage import folder_names, write_table
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import RetailTables
 
@@ -39,8 +35,6 @@ MERGED_TABLES: dict[str, str | None] = {
     "shipments": None,
 }
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("order_month", T.StringType()), T.StructField("version", T.LongType())])
-
 
 class OrderFactsStore:
     """An order fact table under ``root`` that accepts batches with :meth:`merge`."""
@@ -52,51 +46,24 @@ class OrderFactsStore:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _manifests(self) -> DataFrame | None:
-        """Every committed manifest, or None for a store without one; fails if committed manifests are gone."""
-        if folder_names(self.spark, self._path("manifest")) is None:
-            # A first merge that stopped leaves one stored batch; more than one means that a commit was made.
-            if len(batch_ids(self.spark, self._path("inputs", "order_headers"))) > 1:
-                raise FileNotFoundError(f"{self.root} holds merged batches but no manifest")
-            return None
-        schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("v", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self._path("manifest"))
-
-    def current_version(self) -> int | None:
-        """The batch id of the current table version, or None before the first merge."""
-        manifests = self._manifests()
-        if manifests is None:
-            return None
-        return manifests.agg(F.max("v")).head()[0]
-
-    def _month_versions(self) -> dict[str, int]:
-        """Month -> version folder holding that month's current rows (one entry per calendar month)."""
-        version = self.current_version()
-        if version is None:
-            return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._path("manifest", f"v={version}")).collect()
-        return {r.order_month: r.version for r in rows}
-
-    def _month_paths(self, months: dict[str, int]) -> list[str]:
-        return [self._path("facts", f"v={v}", f"order_month={m}") for m, v in sorted(months.items())]
-
-    def _empty_facts(self) -> DataFrame:
-        return order_facts(RetailTables(**{n: self.spark.createDataFrame([], SCHEMAS[n]) for n in MERGED_TABLES}))
+    def _facts(self) -> DataFrame:
+        """The stored table with its ``order_month``; a month that all orders left has one row without an id."""
+        empty = order_facts(RetailTables(**{n: self.spark.createDataFrame([], SCHEMAS[n]) for n in MERGED_TABLES}))
+        schema = T.StructType([*empty.schema.fields, T.StructField("order_month", T.StringType())])
+        if folder_names(self.spark, self._path("facts")) is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path("facts"))
 
     def current(self) -> DataFrame:
         """The current order fact table."""
-        paths = self._month_paths(self._month_versions())
-        if not paths:
-            return self._empty_facts()
-        return self.spark.read.schema(self._empty_facts().schema).parquet(*paths)
-
-    def _history(self, name: str, upto: int) -> DataFrame:
-        """Every stored version of every row of ``name`` up to batch ``upto``, with its ``batch_id``."""
-        base = self._path("inputs", name)
+        return self._facts().where(F.col("order_id").isNotNull()).drop("order_month")
+
+    def _history(self, name: str) -> DataFrame:
+        """Every stored version of every row of ``name``, with its ``batch_id``."""
         schema = T.StructType([*SCHEMAS[name].fields, T.StructField("batch_id", T.LongType())])
-        return self.spark.read.schema(schema).parquet(base).where(F.col("batch_id") <= upto)
+        return self.spark.read.schema(schema).parquet(self._path("inputs", name))
 
-    def _newest(self, name: str, upto: int, column: str, wanted: DataFrame) -> DataFrame:
+    def _newest(self, name: str, column: str, wanted: DataFrame) -> DataFrame:
         """Newest version of the rows of ``name`` whose ``column`` is in ``wanted``.
 
         Only rows that some version ever placed there are compared by
@@ -105,7 +72,7 @@ class OrderFactsStore:
         row wins, which keeps reruns equal.
         """
         key = MERGED_TABLES[name]
-        versions = self._history(name, upto)
+        versions = self._history(name)
         if key != column:
             versions = versions.join(versions.join(wanted, column, "left_semi").select(key).distinct(), key, "left_semi")
         else:
@@ -113,90 +80,50 @@ class OrderFactsStore:
         newest = versions.groupBy(key).agg(F.max(F.struct("batch_id", *SCHEMAS[name].fieldNames())).alias("row"))
         return newest.select("row.*").drop("batch_id").join(wanted, column, "left_semi")
 
-    def merge(self, batch_id: int, batch: RetailTables) -> bool:
-        """Merge one batch; returns False when the batch was already committed.
-
-        Batch ids must grow: each version is built on the latest committed one.
-        """
-        current = self.current_version()
-        if current is not None and batch_id <= current:
-            if batch_id == current or self._is_committed(batch_id):
-                return False
-            raise ValueError(f"batch {batch_id} is older than committed batch {current}")
-        stored = batch_ids(self.spark, self._path("inputs", "order_headers"))
-        unfinished = [b for b in stored if b < batch_id and (current is None or b > current)]
-        if unfinished:
-            raise ValueError(f"batch {unfinished[0]} was stored but not committed; merge it again first")
+    def merge(self, batch_id: int, batch: RetailTables) -> None:
+        """Merge one batch. Of two versions of a row that of the greater ``batch_id`` counts, whichever is merged first."""
         for name in MERGED_TABLES:
             self._store_batch(name, batch_id, batch.table(name))
-
         touched = self._touched_orders(batch_id)
-        items = self._newest("order_items", batch_id, "order_id", touched)
+        items = self._newest("order_items", "order_id", touched)
         recomputed = order_facts(
             RetailTables(
-                order_headers=self._newest("order_headers", batch_id, "order_id", touched),
+                order_headers=self._newest("order_headers", "order_id", touched),
                 order_items=items,
-                item_returns=self._newest("item_returns", batch_id, "order_item_id", items.select("order_item_id")),
-                shipments=self._history("shipments", batch_id).drop("batch_id").join(touched, "order_id", "left_semi"),
+                item_returns=self._newest("item_returns", "order_item_id", items.select("order_item_id")),
+                shipments=self._history("shipments").drop("batch_id").join(touched, "order_id", "left_semi"),
             )
         ).withColumn("order_month", month_label("order_datetime"))
         # Months that any version of a touched order names: where it stands now and where it goes. A short list.
-        headers = self._history("order_headers", batch_id).join(touched, "order_id", "left_semi")
+        headers = self._history("order_headers").join(touched, "order_id", "left_semi")
         months = [r.order_month for r in headers.select(month_label("order_datetime").alias("order_month")).distinct().collect()]
-
-        versions = self._month_versions()
-        kept_paths = self._month_paths({m: versions[m] for m in months if m in versions})
-        if kept_paths:
-            kept = (
-                self.spark.read.option("basePath", self._path("facts"))
-                .parquet(*kept_paths)
-                .drop("v")
-                .join(touched, "order_id", "left_anti")
-            )
-            rows = kept.unionByName(recomputed)
-        else:
-            rows = recomputed
-        # Range partitions on (month, order) give each task one or two months, so a version holds a few
-        # files per month however many tasks built it, and a month far larger than the rest is still split
-        # over several tasks by order id.
-        laid_out = rows.repartitionByRange("order_month", "order_id")
-        laid_out.write.mode("overwrite").partitionBy("order_month").parquet(self._path("facts", f"v={batch_id}"))
-
-        # A month whose last order moved away has no folder in this version and leaves the manifest.
-        prefix = "order_month="
-        written = folder_names(self.spark, self._path("facts", f"v={batch_id}"))
-        versions = {m: v for m, v in versions.items() if m not in months}
-        versions |= {n.removeprefix(prefix): batch_id for n in written if n.startswith(prefix)}
-        manifest = self.spark.createDataFrame(sorted(versions.items()), MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("overwrite").parquet(self._path("manifest", f"v={batch_id}"))
-        return True
-
-    def _is_committed(self, batch_id: int) -> bool:
-        manifests = self._manifests()
-        return manifests is not None and manifests.where(F.col("v") == batch_id).count() > 0
+        if not months:
+            return
+        kept = self._facts().where(F.col("order_month").isin(months) & F.col("order_id").isNotNull()).join(touched, "order_id", "left_anti")
+        # A month only gives way to a new one, so each gets a row even if its last order moved away.
+        named = self.spark.createDataFrame([(m,) for m in months], "order_month string")
+        # The months can't be read and replaced at once. Range partitions on (month, order) give each task one or
+        # two months, so a month has few files, and one far larger than the rest is split by order id.
+        write_table(kept.unionByName(recomputed).unionByName(named, allowMissingColumns=True), self._path("staged"))
+        staged = self.spark.read.schema(self._facts().schema).parquet(self._path("staged"))
+        months_only = staged.repartitionByRange("order_month", "order_id").write.option("partitionOverwriteMode", "dynamic")
+        months_only.mode("overwrite").partitionBy("order_month").parquet(self._path("facts"))
 
     def _store_batch(self, name: str, batch_id: int, df: DataFrame) -> None:
-        path = self._path("inputs", name, f"batch_id={batch_id}")
-        df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
+        write_table(df.select(*SCHEMAS[name].fieldNames()), self._path("inputs", name, f"batch_id={batch_id}"))
 
     def _touched_orders(self, batch_id: int) -> DataFrame:
         """Order ids whose facts this batch can change, stored once for all that use them.
 
         A line or return that moved touches the order that it left as well.
         """
-        new = {name: self._stored_batch(name, batch_id) for name in MERGED_TABLES}
-        returned = self._history("item_returns", batch_id).join(
-            new["item_returns"].select("return_id"), "return_id", "left_semi"
-        )
+        new = {name: self._history(name).where(F.col("batch_id") == batch_id) for name in MERGED_TABLES}
+        returned = self._history("item_returns").join(new["item_returns"].select("return_id"), "return_id", "left_semi")
         lines = new["order_items"].select("order_item_id").unionByName(returned.select("order_item_id"))
         ids = (
-            self._history("order_items", batch_id).join(lines, "order_item_id", "left_semi").select("order_id")
+            self._history("order_items").join(lines, "order_item_id", "left_semi").select("order_id")
             .unionByName(new["order_headers"].select("order_id"))
             .unionByName(new["shipments"].select("order_id"))
         )
-        path = self._path("touched", f"batch_id={batch_id}")
-        ids.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").parquet(path)
-        return self.spark.read.schema("order_id bigint").parquet(path)
-
-    def _stored_batch(self, name: str, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path("inputs", name, f"batch_id={batch_id}"))
+        write_table(ids.where(F.col("order_id").isNotNull()).distinct(), self._path("touched"))
+        return self.spark.read.schema("order_id bigint").parquet(self._path("touched"))

@@ -68,8 +68,9 @@ def test_merge_in_any_split_equals_one_shot(spark, tmp_path, salt):
     store = OrderFactsStore(spark, str(tmp_path))
     parts = _batches(t, 3, salt)
     for i, part in enumerate(parts):
-        assert store.merge(i, part)
-    assert not store.merge(2, parts[2])
+        store.merge(i, part)
+    # An older batch that comes again changes nothing.
+    store.merge(1, parts[1])
     want = normalise(tuple(r) for r in facts.order_facts(t).collect())
     got = normalise(tuple(r) for r in store.current().collect())
     assert got == want
@@ -80,10 +81,11 @@ def test_merge_restart_after_a_stop_rebuilds_the_same_version(spark, tmp_path):
     parts = _batches(t, 2, "c")
     store = OrderFactsStore(spark, str(tmp_path))
     store.merge(0, parts[0])
-    # A stop after the inputs of batch 1 were stored but before its commit: the inputs are there, no marker.
+    before = normalise(tuple(r) for r in store.current().collect())
+    # A stop after some inputs of batch 1 were stored.
     store._store_batch("order_headers", 1, parts[1].order_headers)
     store._store_batch("order_items", 1, parts[1].order_items)
-    assert store.current_version() == 0
+    assert normalise(tuple(r) for r in store.current().collect()) == before
     store.merge(1, parts[1])
     want = normalise(tuple(r) for r in facts.order_facts(t).collect())
     assert normalise(tuple(r) for r in store.current().collect()) == want
@@ -108,8 +110,8 @@ def test_merge_rewrites_only_touched_months(spark, tmp_path):
     empty = {n: t.table(n).where(F.lit(False)) for n in ("order_items", "item_returns", "shipments")}
     store = OrderFactsStore(spark, str(tmp_path))
     store.merge(0, RetailTables(order_headers=early, **{**empty, "order_items": items}))
+    files = sorted((tmp_path / "facts").glob("order_month=2023*/*.parquet"))
     store.merge(1, RetailTables(order_headers=late, **empty))
-    months_v1 = os.listdir(tmp_path / "facts" / "v=1")
-    assert all(m >= "order_month=2024-01" for m in months_v1 if m.startswith("order_month="))
+    assert files and files == sorted((tmp_path / "facts").glob("order_month=2023*/*.parquet"))
     want = facts.order_facts(RetailTables(order_headers=h, order_items=items, **{n: empty[n] for n in ("item_returns", "shipments")}))
     assert normalise(tuple(r) for r in store.current().collect()) == normalise(tuple(r) for r in want.collect())

@@ -1,7 +1,5 @@
 """Merging changed rows into the order fact table."""
 
-import pytest
-
 from shoplens.operators.facts import order_facts
 from shoplens.plans.merge import OrderFactsStore
 from tests.builders import D, header, line, ret, tables
@@ -48,13 +46,12 @@ def test_an_empty_store_has_the_columns_of_the_fact_table(spark, tmp_path):
     assert store.current().count() == 0
 
 
-def test_a_lost_manifest_and_an_unfinished_batch_fail(spark, tmp_path):
+def test_an_unfinished_batch_and_a_month_that_empties(spark, tmp_path):
     store = OrderFactsStore(spark, str(tmp_path / "store"))
-    store._store_batch("order_headers", 0, tables(spark, order_headers=[header(1)]).order_headers)
-    with pytest.raises(ValueError, match="batch 0"):
-        store.merge(1, tables(spark, order_headers=[header(2)]))
     store.merge(0, tables(spark, order_headers=[header(1)]))
-    store.merge(1, tables(spark, order_headers=[header(2)]))
-    (tmp_path / "store" / "manifest").rename(tmp_path / "elsewhere")
-    with pytest.raises(FileNotFoundError):
-        store.current()
+    store._store_batch("order_headers", 1, tables(spark, order_headers=[header(1, when="2024-05-05")]).order_headers)
+    store.merge(2, tables(spark, order_headers=[header(2)]))
+    assert [row[:2] for row in _facts(store)] == [(1, "2024-01"), (2, "2024-01")]
+    store.merge(1, tables(spark, order_headers=[header(1, when="2024-05-05")]))
+    store.merge(3, tables(spark, order_headers=[header(2, when="2024-06-05")]))
+    assert [row[:2] for row in _facts(store)] == [(1, "2024-05"), (2, "2024-06")]
