@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.models import classifiers, forecast, recommend, segments
+from shoplens.models import classifiers, forecast, recommend, segments, spend
 from shoplens.models.features import DEFAULT_CUTOFF
 from shoplens.plans.storage import output_dir, table_path, write_table
 from shoplens.sources.tables import RetailTables
@@ -50,3 +50,10 @@ def product_recommendations(spark: SparkSession, root: str, target: str | None =
     write_table(recommend.purchases_before(t, DEFAULT_CUTOFF), stage)
     write_table(recommend.product_recommendations(t, spark.read.parquet(stage)), path)
     return spark.read.parquet(path)
+
+
+def customer_spend_forecast(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write what each customer is expected to spend in the half year from the cut-off on, and return it as stored."""
+    path = table_path(output_dir(spark, target, "customer_spend_forecast"), "spend")
+    write_table(spend.customer_spend_forecast(RetailTables.from_parquet(spark, root)), path)
+    return spark.read.parquet(path)
