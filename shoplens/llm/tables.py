@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.session import checkpoint_root
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the text tables stored as ``NAME.parquet`` under ``folder``."""
@@ -19,12 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in shared storage and read back.
 
     The result no longer depends on the steps that made it, and it outlives the
-    executors. The folder is the one in ``spark.checkpoint.dir``; a session
-    without that setting uses its warehouse folder.
+    executors. The folder is the one in ``spark.checkpoint.dir``, which must be
+    set: any other could be local to one machine.
     """
     spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    path = os.path.join(root, "text-operators", f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_root(spark), "text-operators", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
