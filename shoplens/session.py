@@ -45,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit target folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share, or pass a target to a job that takes one")
     return root
 
 
