@@ -1,8 +1,8 @@
 """Drop lines that many documents share: menus, notices, footers, licence lines.
 
-Two Bloom filters pass over the corpus first. Only lines the second filter has
-seen twice are shuffled; their exact keys are counted there, and the documents
-that hold a confirmed line lose it.
+Two Bloom filters, sized by the number of lines, take the hashes of all lines first.
+Only lines the second filter has seen twice are shuffled; their exact keys are counted
+there, and the documents that hold a confirmed line lose it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import seen_filter
+from shoplens.llm import repeat_filter
 from shoplens.llm import textbytes as tb
 from shoplens.llm.tables import PLACE, packed, read_table, stored, unpacked, with_fields
 
@@ -56,14 +56,16 @@ def drop_shared_lines(
             _, _, bounds, _, _, keys, long = _line_keys(data, offsets, min_chars)
             yield keys[long & _first_in_row(tb.row_of(bounds), keys)]
 
-    _, twice = seen_filter.build(source.select("text"), distinct_keys)
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    lines = source.agg(F.sum(breaks + 1)).first()[0] or 0
+    twice = repeat_filter.build(source.select("text"), distinct_keys, lines)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in tb.sliced_texts(batch["text"]):
                 _, _, bounds, inner, outer, keys, long = _line_keys(data, offsets, min_chars)
                 rows = tb.row_of(bounds)
-                hit = np.flatnonzero(long & seen_filter.passes(twice, keys))
+                hit = np.flatnonzero(long & repeat_filter.may_repeat(twice, keys))
                 folded = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
                 lines = tb.join_spans(folded, inner[hit], outer[hit], np.arange(len(hit)), len(hit), None)
                 own = batch.slice(a, b - a).select([*PLACE, "id"]).take(pa.array(rows[hit]))
