@@ -1,9 +1,8 @@
 """Character n-gram models with interpolated Kneser-Ney smoothing, kept in sorted hash arrays.
 
-Characters have 7-bit codes: ASCII its own, and all others share the codes
-that ASCII text leaves free. With A-Z read as a-z, their codes are free too.
-So a model of order three never has more than 2**21 grams, whatever the size of
-the corpus; one of order four grows with the corpus for longer.
+Characters have 13-bit codes made from their code points. The letters of one
+alphabet all differ; of scripts with tens of thousands of characters two or three
+share a code. Models hold every gram of the texts they learn from, so they grow with them.
 """
 
 from __future__ import annotations
@@ -19,25 +18,24 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import textbytes as tb
 
-BITS, ORDER = 7, 3
-_CONTROLS = np.array([*range(1, 9), *range(14, 32)], np.int32)
-_FREE = {False: _CONTROLS, True: np.concatenate((_CONTROLS, np.arange(65, 91, dtype=np.int32)))}
+BITS, ORDER = 13, 4
 
 
 def codes(data: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray]:
     """The code of each character of UTF-8 bytes, and how many characters begin before each byte."""
     begins = (data & 0xC0) != 0x80
     starts = np.flatnonzero(begins)
-    code = data[starts].astype(np.int32)
+    code = data[starts].astype(np.int64)
     if fold:
         code[(code >= 65) & (code <= 90)] += 32
-    free = _FREE[fold]
     wide = np.flatnonzero(code >= 128)
     if len(wide):
-        ends = np.append(starts, len(data))[wide + 1]
-        # The last two bytes tell nearly all letters of an alphabet apart.
-        mixed = data[ends - 1].astype(np.int32) + 64 * data[np.maximum(ends - 2, 0)].astype(np.int32)
-        code[wide] = free[mixed * 37 % len(free)]
+        first, sizes = starts[wide], np.append(starts, len(data))[wide + 1] - starts[wide]
+        point = code[wide] & (0x7F >> sizes)
+        for k in (1, 2, 3):
+            more = np.flatnonzero(sizes > k)
+            point[more] = (point[more] << 6) | (data[first[more] + k] & 0x3F)
+        code[wide] = 128 + (point - 128) % ((1 << BITS) - 128)
     return code, np.concatenate(([0], np.cumsum(begins)))
 
 
@@ -47,7 +45,7 @@ def grams(data: np.ndarray, offsets: np.ndarray, fold: bool, order: int = ORDER)
     bounds = before[offsets]
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     at = np.arange(len(code)) + (rows + 1) * (order - 1)
-    padded = np.zeros(len(code) + (order - 1) * (len(bounds) - 1), np.int32)
+    padded = np.zeros(len(code) + (order - 1) * (len(bounds) - 1), np.int64)
     padded[at] = code
     packed = padded.copy()
     for back in range(1, order):
@@ -125,7 +123,7 @@ def fit(keys: np.ndarray, counts: np.ndarray, modified: bool, order: int = ORDER
 def fit_models(labelled: DataFrame, fold: bool, modified: bool = False, order: int = ORDER) -> dict[str, CharModel]:
     """One model for each value of ``label``, from all of its texts (columns ``label``, ``text``).
 
-    Spark counts the grams; the driver gets the distinct ones, at most 2**(7 * order) for each label.
+    Spark counts the grams; the driver gets the distinct ones of each label, whose number grows far more slowly than the texts.
     """
     width = BITS * order
 
@@ -162,12 +160,5 @@ def running_nats(data: np.ndarray, offsets: np.ndarray, models: list[CharModel],
     """Under each model, the nats of all characters before each one, and each row's bounds among the characters."""
     order = models[0].order if models else ORDER
     keys, bounds = grams(data, offsets, fold, order)
-    if order <= ORDER:
-        place = np.zeros(1 << BITS * order, np.int32)
-        place[keys] = 1
-        distinct = np.flatnonzero(place)
-        place[distinct] = np.arange(len(distinct))
-        at = place[keys]
-    else:
-        distinct, at = np.unique(keys, return_inverse=True)
+    distinct, at = np.unique(keys, return_inverse=True)
     return [np.concatenate(([0.0], np.cumsum(-model.log_probability(distinct)[at]))) for model in models], bounds

@@ -17,7 +17,7 @@ def plain_probability(texts, context, char):
     counts = Counter(g for t in texts for g in zip("\0\0" + t, "\0" + t, t, strict=False))
     levels = [counts, Counter(g[1:] for g in counts)]
     levels.append(Counter(g[1:] for g in levels[1]))
-    p = 1 / 128
+    p = 1 / 2**char_model.BITS
     for k, level in enumerate(reversed(levels)):
         ones, twos = (max(sum(n == k for n in level.values()), 1) for k in (1, 2))
         off = ones / (ones + 2 * twos)
@@ -36,23 +36,39 @@ def arrays(texts):
 
 def test_model_equals_its_definition():
     texts = ["the cat sat", "a hat that", "", "that that is"]
-    keys, counts = np.unique(char_model.grams(*arrays(texts), fold=True)[0], return_counts=True)
-    model = char_model.fit(keys.astype(np.int64), counts, modified=False)
+    keys, counts = np.unique(char_model.grams(*arrays(texts), fold=True, order=3)[0], return_counts=True)
+    model = char_model.fit(keys.astype(np.int64), counts, modified=False, order=3)
     for probe in ("the", "tha", "xat", "zzz", "t i"):
         want = np.log(plain_probability(texts, probe[:2], probe[2]))
-        key = sum(ord(c) << (7 * k) for k, c in enumerate(reversed(probe)))
+        key = sum(ord(c) << (char_model.BITS * k) for k, c in enumerate(reversed(probe)))
         assert model.log_probability(np.array([key]))[0] == pytest.approx(want, abs=1e-5)
 
 
 @pytest.mark.parametrize("modified", [False, True])
 def test_probabilities_sum_to_one(modified):
-    keys, counts = np.unique(char_model.grams(*arrays(["abracadabra abba", "été à la mer", "cab"] * 3 + ["dab"]), fold=False)[0], return_counts=True)
-    model = char_model.fit(keys.astype(np.int64), counts, modified)
+    keys, counts = np.unique(char_model.grams(*arrays(["abracadabra abba", "été à la mer", "cab"] * 3 + ["dab"]), fold=False, order=3)[0], return_counts=True)
+    model = char_model.fit(keys.astype(np.int64), counts, modified, order=3)
     for context in ("ab", "ra", "zz", "\0\0"):
-        keys = ((ord(context[0]) << 14) | (ord(context[1]) << 7)) + np.arange(128)
+        keys = (((ord(context[0]) << char_model.BITS) | ord(context[1])) << char_model.BITS) + np.arange(2**char_model.BITS)
         assert np.exp(model.log_probability(keys)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_codes_keep_the_letters_of_an_alphabet_apart():
+    for first, last in ((0x20, 0x24F), (0x370, 0x3FF), (0x400, 0x52F), (0x600, 0x6FF), (0xAC00, 0xC000)):
+        letters = [chr(c) for c in range(first, last)]
+        found, before = char_model.codes(arrays(["".join(letters)])[0], fold=False)
+        assert len(set(found.tolist())) == len(letters) == before[-1]
+    assert char_model.codes(arrays(["aZ😀é"])[0], fold=True)[0].tolist() == [97, 122, 128 + (0x1F600 - 128) % (2**char_model.BITS - 128), 0xE9]
+
+
+def test_languages_of_one_script_with_thousands_of_characters(spark):
+    """Both made-up languages draw from the same block of 4,000 characters, each from its own third."""
+    rng = random.Random(5)
+    rows = [(lang, "".join(chr(0x4E00 + 3 * rng.randrange(1300) + k) for _ in range(40))) for _ in range(300) for k, lang in enumerate(("one", "two"))]
+    got = {r.doc_id: r.lang_pred for r in identify_languages(labelled(spark, rows), F.col("doc_id") % 4 < 2).collect()}
+    assert np.mean([got[i] == rows[i][0] for i in range(len(rows)) if i % 4 >= 2]) > 0.99
+
+
 def language_texts(seed, n):
     rng = random.Random(seed)
     parts = {"en": ["the", "ing", "and", "wh", "ly "], "de": ["sch", "ung", "der ", "ö", "ß"], "fr": ["eau", "é", "que ", "oi", "le "]}
