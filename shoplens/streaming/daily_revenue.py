@@ -39,8 +39,12 @@ def daily_store_revenue(contributions: DataFrame) -> DataFrame:
 
 
 def match_headers(orders: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add store and date to summed orders (order_id, revenue, lines); ``known`` says whether the header exists."""
-    dated = headers.select("order_id", "store_id", F.to_date("order_datetime").alias("order_date"), F.lit(True).alias("known"))
+    """Add store and date to summed orders (order_id, revenue, lines); ``known`` says whether the header exists.
+
+    Headers of other orders go first, so a small batch does not shuffle all of them.
+    """
+    own = headers.join(orders.select("order_id"), "order_id", "left_semi")
+    dated = own.select("order_id", "store_id", F.to_date("order_datetime").alias("order_date"), F.lit(True).alias("known"))
     return orders.join(dated, "order_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
 
 
