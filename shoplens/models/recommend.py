@@ -49,7 +49,7 @@ def taste_weight(per_category: DataFrame) -> float:
     same = own.agg((F.sum("same") / F.nullif(F.sum(F.col("n") * (F.col("n") - 1)), F.lit(0))).alias("same"))
     totals = per_category.groupBy("category").agg(F.sum("bought").cast("double").alias("n"))
     chance = totals.agg((F.sum(F.col("n") * F.col("n")) / F.sum("n") / F.sum("n")).alias("chance"))
-    same, chance = same.first()[0], chance.first()[0]
+    same, chance = same.crossJoin(chance).first()
     if same is None or same <= chance:
         return _NO_TASTE
     return min((1 - same) / (same - chance), _NO_TASTE)
@@ -61,10 +61,12 @@ def product_recommendations(t: RetailTables, purchases: DataFrame, number: int =
     ``purchases`` comes from :func:`purchases_before`; it is read several times,
     so a job stores it first. A product scores its number of buyers times the
     customer's taste for its category, relative to everybody's; ties go to the
-    smaller id. Customers get fewer only if fewer products exist.
+    smaller id. Customers get fewer only if fewer products exist. The catalogue
+    goes to every task; purchases are brought together by customer, and what
+    follows for a customer stays where their purchases are.
     """
-    per_category = purchases.groupBy("customer_id", "category").agg(count_rows().alias("bought"))
-    mixed = taste_weight(per_category)
+    by_customer = purchases.repartition("customer_id")
+    mixed = taste_weight(by_customer.groupBy("customer_id", "category").agg(count_rows().alias("bought")))
     shares = purchases.groupBy("category").agg(count_rows().alias("in_category")).withColumn("share", F.col("in_category") / F.sum("in_category").over(Window.partitionBy()))
 
     buyers = purchases.groupBy("product_id").agg(count_rows().alias("buyers"))
@@ -73,17 +75,18 @@ def product_recommendations(t: RetailTables, purchases: DataFrame, number: int =
     listed = active.unionByName(active.withColumn("list", F.lit(None).cast("string"))).withColumn("everything", F.col("list").isNull()).fillna("", "list")
     best = Window.partitionBy("everything", "list").orderBy(F.desc("buyers"), "product_id")
     lists = listed.withColumn("position", F.row_number().over(best))
+    places = lists.groupBy("product_id").agg(*(F.min(F.when(F.col("everything") == whole, F.col("position"))).alias(name) for name, whole in (("place", False), ("overall", True))))
 
     # Outside their own categories all products weigh alike for a customer, so the common list covers those.
-    own = per_category.groupBy("customer_id").agg(F.sum("bought").alias("n"))
-    weight = (F.col("bought") / F.col("share") + mixed) / (F.col("n") + mixed)
-    tastes = per_category.join(shares.select("category", "share"), "category").join(own, "customer_id")
-    wanted = tastes.select("customer_id", F.lit(False).alias("everything"), F.col("category").alias("list"), "bought", weight.alias("weight"))
-    common = own.select("customer_id", F.lit(True).alias("everything"), F.lit("").alias("list"), F.col("n").alias("bought"), (mixed / (F.col("n") + mixed)).alias("weight"))
-    # Among the first ``number`` + ``bought`` of a list at least ``number`` are new to the customer.
-    wanted = wanted.unionByName(common).withColumn("position", F.explode(F.sequence(F.lit(1), (F.col("bought") + number).cast("int"))))
-    candidates = wanted.join(lists, ["everything", "list", "position"]).join(purchases.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
-    scored = candidates.groupBy("customer_id", "product_id").agg(F.max(F.col("buyers") * F.col("weight")).alias("score"))
+    own, common = (F.struct(F.lit(whole).alias("everything"), name.alias("list"), F.col(place).alias("position")) for whole, name, place in ((False, F.col("category"), "place"), (True, F.lit(""), "overall")))
+    entries = by_customer.join(F.broadcast(places), "product_id", "left").select("customer_id", F.explode(F.array(own, common)).alias("entry")).select("customer_id", "entry.*")
+    seen = entries.groupBy("customer_id", "everything", "list").agg(count_rows().alias("bought"), F.collect_list("position").alias("taken"))
+    seen = seen.withColumn("n", F.max(F.when(F.col("everything"), F.col("bought"))).over(Window.partitionBy("customer_id")))
+    # No list can add more than its first ``number`` products that are new to the customer.
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.size("taken") + number), "taken"), 1, number)
+    weight = F.when(F.col("everything"), mixed / (F.col("n") + mixed)).otherwise((F.col("bought") / F.col("share") + mixed) / (F.col("n") + mixed))
+    ranked = lists.join(shares.select(F.col("category").alias("list"), "share"), "list", "left")
+    candidates = seen.select("customer_id", "everything", "list", "bought", "n", F.explode(free).alias("position")).join(F.broadcast(ranked), ["everything", "list", "position"])
+    scored = candidates.groupBy("customer_id", "product_id").agg(F.max(F.col("buyers") * weight).alias("score"))
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= number).select("customer_id", "product_id", "rank")
-

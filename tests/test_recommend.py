@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -56,6 +57,14 @@ def test_equals_scoring_every_product(spark, tastes):
     assert sorted(tuple(r) for r in product_recommendations(t, purchases).selectExpr("customer_id", "product_id", "rank").collect()) == sorted(want)
 
 
+def test_only_purchases_move_between_tasks_and_no_candidates(spark):
+    t = shop(spark, [[1, 2], [3]], [product(i) for i in range(1, 5)])
+    purchases = purchases_before(t, ts("2025-07-01", "00:00:00"))
+    plan = product_recommendations(t, purchases.localCheckpoint())._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id" in plan
+    assert not re.search(r"hashpartitioning\(customer_id#\w+, product_id", plan)
+
+
 def test_hits_on_later_purchases(spark, tmp_path):
     """Of what customers bought in the following half year, the recommendations hit as much as the general favourites."""
     root = data_dir("sf0.1")
