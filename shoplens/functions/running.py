@@ -22,26 +22,27 @@ _COMBINE: dict[str, Callable[[Column, Column], Column]] = {
 
 
 def with_running(
-    df: DataFrame, keys: list[str], bucket: str, order: list[str], totals: dict[str, tuple[str, str]], backwards: bool = False, before: bool = False
+    df: DataFrame, keys: list[str], bucket: str, order: list[str], totals: dict[str, tuple[str, str]], later: dict[str, tuple[str, str]] | None = None, before: bool = False
 ) -> DataFrame:
     """``df`` with a column for each of ``totals``: the sum, max or min (``(kind, column)``) of a key's rows up to each row.
 
     Rows of a key follow each other by ``bucket``, then ``order``; together these
-    must leave no ties that matter. With ``backwards`` a total runs from the last
-    row; with ``before`` it leaves out the row itself. Nulls are skipped; a total
-    over nothing is null. Keys and buckets may not be null.
+    must leave no ties that matter. The totals in ``later`` run from the last row
+    instead; with ``before`` a total leaves out the row itself. Nulls are skipped; a
+    total over nothing is null. Keys and buckets may not be null. ``df`` is
+    worked out twice, so a caller that chains totals stores what lies between.
     """
+    both = {**totals, **(later or {})}
 
-    def directed(c: str) -> Column:
-        return F.desc(c) if backwards else F.asc(c)
+    def running(c: Column, name: str, within: list[str], by: list[str], last: int) -> Column:
+        directed = F.desc if name in (later or {}) else F.asc
+        return c.over(Window.partitionBy(*within).orderBy(*map(directed, by)).rowsBetween(Window.unboundedPreceding, last))
 
-    def total(name: str) -> Column:
-        return getattr(F, totals[name][0])(totals[name][1])
+    def total(name: str, column: str) -> Column:
+        return getattr(F, both[name][0])(column)
 
-    per_bucket = df.groupBy(*keys, bucket).agg(*(total(name).alias(f"_{name}") for name in totals))
-    earlier = Window.partitionBy(*keys).orderBy(directed(bucket)).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, bucket, *(getattr(F, totals[name][0])(f"_{name}").over(earlier).alias(f"_{name}") for name in totals))
-    own = Window.partitionBy(*keys, bucket).orderBy(*map(directed, order)).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-    within = df.select("*", *(total(name).over(own).alias(name) for name in totals))
+    per_bucket = df.groupBy(*keys, bucket).agg(*(total(name, both[name][1]).alias(f"_{name}") for name in both))
+    carried = per_bucket.select(*keys, bucket, *(running(total(name, f"_{name}"), name, keys, [bucket], -1).alias(f"_{name}") for name in both))
+    within = df.select("*", *(running(total(name, both[name][1]), name, [*keys, bucket], order, -1 if before else 0).alias(name) for name in both))
     joined = within.join(carried, [*keys, bucket])
-    return joined.select(*df.columns, *(_COMBINE[totals[name][0]](F.col(f"_{name}"), F.col(name)).alias(name) for name in totals))
+    return joined.select(*df.columns, *(_COMBINE[both[name][0]](F.col(f"_{name}"), F.col(name)).alias(name) for name in both))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ _BY_TIME = (_PAIR, "day", ["at", "movement_id"])
 #: Units whose turnover one task follows at a time.
 UNITS_PER_BUCKET = 20_000
 _MICROS_PER_DAY = 86_400_000_000
+#: Stores an intermediate table under a name and returns it as stored.
+Keep = Callable[[str, DataFrame], DataFrame]
+
+
+def _recomputed(_name: str, df: DataFrame) -> DataFrame:
+    return df
 
 
 def microseconds(moment: str) -> Column:
@@ -53,7 +61,7 @@ def stock_change_at_sale(t: RetailTables) -> DataFrame:
     )
 
 
-def with_known_stock(moves: DataFrame) -> DataFrame:
+def with_known_stock(moves: DataFrame, keep: Keep = _recomputed) -> DataFrame:
     """Movements (movement_id, store_id, product_id, at, signed), each id once, with known stock around them.
 
     ``stock_before`` and ``stock`` start at 0 and never fall below it: units
@@ -61,7 +69,7 @@ def with_known_stock(moves: DataFrame) -> DataFrame:
     received so far. ``day`` is the date of the movement.
     """
     moves = moves.dropDuplicates(["movement_id"]).withColumn("day", F.to_date("at")).withColumn("into", F.greatest("signed", F.lit(0)))
-    moves = with_running(moves, *_BY_TIME, {"net": ("sum", "signed"), "all_in": ("sum", "into")})
+    moves = keep("balances", with_running(keep("movements", moves), *_BY_TIME, {"net": ("sum", "signed"), "all_in": ("sum", "into")}))
     moves = with_running(moves, *_BY_TIME, {"low": ("min", "net")}, before=True)
     # The lowest balance so far, if negative, is what came from the opening stock.
     before = F.col("net") - F.col("signed") - F.least(F.lit(0), "low")
@@ -72,22 +80,24 @@ def sell_outs(moves: DataFrame) -> DataFrame:
     """When known stock of a pair went from above 0 to 0, and when it next rose again: store_id, product_id, sold_out_at, restocked_at."""
     known = with_known_stock(moves)
     turns = known.where((F.col("stock_before") > 0) != (F.col("stock") > 0)).withColumn("restocked", F.when(F.col("stock") > 0, F.col("at")))
-    turns = with_running(turns, *_BY_TIME, {"restocked_at": ("min", "restocked")}, backwards=True)
+    turns = with_running(turns, *_BY_TIME, {}, later={"restocked_at": ("min", "restocked")})
     return turns.where("stock = 0").select(*_PAIR, F.col("at").alias("sold_out_at"), "restocked_at")
 
 
-def stock_age_report(t: RetailTables) -> DataFrame:
+def stock_age_report(t: RetailTables, keep: Keep = _recomputed) -> DataFrame:
     """For each receipt of stock: units left and how long those taken out had stayed, first in, first out.
 
     Copies of a movement id are one movement. Units taken out when a store has
     none left come from unknown opening stock and match no receipt. Receipts and
     outflows are both numbered through by unit; unit number u in is unit number u
-    out, so no receipt has to be compared with any outflow.
+    out, so no receipt has to be compared with any outflow. Each step reads the
+    one before several times; ``keep`` can store them, so that none is repeated.
     """
-    moves = with_known_stock(t.inventory_movements.select("movement_id", *_PAIR, F.col("movement_datetime").alias("at"), signed_delta().alias("signed")))
+    moves = with_known_stock(t.inventory_movements.select("movement_id", *_PAIR, F.col("movement_datetime").alias("at"), signed_delta().alias("signed")), keep)
     moves = moves.withColumn("matched", F.greatest(F.col("stock_before") - F.col("stock"), F.lit(0))).withColumn("unit", F.col("all_in") - F.col("stock"))
     # The moments at which units left, added up unit by unit. They need more than 64 bits.
     moves = moves.withColumn("moment", microseconds("at")).withColumn("spent", F.col("matched").cast("decimal(18,0)") * F.col("moment").cast("decimal(20,0)"))
+    moves = keep("known_stock", moves)
 
     left = moves.where("matched > 0").select(*_PAIR, "at", "movement_id", "unit", "spent", "moment", "day")
     left = with_running(left, *_BY_TIME, {"total": ("sum", "spent")})
@@ -98,8 +108,7 @@ def stock_age_report(t: RetailTables) -> DataFrame:
     edges = edges.select(*_PAIR, "receipt", "edge.unit", "edge.side")
     events = edges.unionByName(left, allowMissingColumns=True).withColumn("stretch", F.floor(F.col("unit") / UNITS_PER_BUCKET)).withColumn("is_edge", F.col("side").isNotNull())
     by_unit = (_PAIR, "stretch", ["unit", "is_edge"])
-    events = with_running(events, *by_unit, {"gone_before": ("max", "gone"), "total_before": ("max", "total")})
-    events = with_running(events, *by_unit, {"next_left": ("min", "next")}, backwards=True).where("is_edge")
+    events = with_running(keep("events", events), *by_unit, {"gone_before": ("max", "gone"), "total_before": ("max", "total")}, later={"next_left": ("min", "next")}).where("is_edge")
     # Up to an edge, units left at known moments; past the last outflow nothing more did.
     gone = F.coalesce("gone_before", F.lit(0))
     reached = F.when(F.col("next_left").isNull(), gone).otherwise(F.col("unit"))

@@ -23,6 +23,7 @@ from shoplens.operators import (
     stock,
     validation,
 )
+from shoplens.plans.storage import output_dir, table_path, write_table
 from shoplens.sources.tables import RetailTables, table_scan
 
 Report = Callable[[RetailTables], DataFrame]
@@ -112,7 +113,6 @@ returns_restocked = over_tables(inventory.returns_restocked)
 inventory_vs_sales = over_tables(inventory.inventory_vs_sales)
 inventory_running_flow = over_tables(inventory.inventory_running_flow)
 inventory_as_of = over_tables(inventory.inventory_as_of)
-stock_age_report = over_tables(stock.stock_age_report)
 stock_change_at_sale = over_tables(stock.stock_change_at_sale)
 
 # facts and scorecards
@@ -135,3 +135,15 @@ product_pair_affinity = over_tables(affinity.product_pair_affinity)
 def order_headers_scan(spark: SparkSession, root: str) -> DataFrame:
     """Full read of the order_headers table: every column, every row, as stored."""
     return table_scan(spark, root, "order_headers")
+
+
+def stock_age_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Age of each receipt of stock. Running totals that later steps read more than once are stored under ``target``."""
+    target = output_dir(spark, target, "stock_age_report")
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        path = table_path(target, f"_{name}")
+        write_table(df, path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return stock.stock_age_report(RetailTables.from_parquet(spark, root), keep)

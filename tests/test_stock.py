@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 from collections import defaultdict, deque
 
 import pytest
@@ -57,6 +58,19 @@ def test_stock_age_equals_first_in_first_out(spark, monkeypatch, seed, bucket):
         assert got[k][:5] == v[:5] and (got[k][5] is v[5] is None or got[k][5] == pytest.approx(v[5], abs=1e-9)), (k, got[k], v)
 
 
+def test_no_step_of_the_stock_age_report_repeats_another(spark):
+    steps = []
+
+    def keep(name, df):
+        steps.append(df)
+        return df.localCheckpoint()
+
+    steps.append(stock.stock_age_report(tables(spark, inventory_movements=random_moves(3, 50)), keep))
+    windows = [len(re.findall(r"\bWindow \[", df._jdf.queryExecution().optimizedPlan().toString())) for df in steps]
+    # A running total takes a few windows; a step that worked out earlier totals again would have dozens.
+    assert len(steps) > 3 and max(windows) <= 8, windows
+
+
 def test_stock_change_at_sale_equals_a_plain_search(spark):
     rng = random.Random(3)
     rows = random_moves(4)
