@@ -41,7 +41,30 @@ def order_revenue_base(t: RetailTables) -> DataFrame:
     The line aggregate is hash-partitioned on ``order_id`` already, so the
     join only has to shuffle the order headers.
     """
-    return t.order_headers.join(line_totals_per_order(t), "order_id", "inner")
+    return t.shared("order_revenue_base", lambda: t.order_headers.join(line_totals_per_order(t), "order_id", "inner"))
+
+
+def order_totals(t: RetailTables) -> DataFrame:
+    """Every order header with its line totals, which are null for an order without lines."""
+    return t.shared("order_totals", lambda: t.order_headers.join(line_totals_per_order(t), "order_id", "left"))
+
+
+def order_refunds(t: RetailTables) -> DataFrame:
+    """Every order header with its return rows and refunds, which are null for an order without returns."""
+    return t.shared("order_refunds", lambda: t.order_headers.join(refunds_per_order(t), "order_id", "left"))
+
+
+def returned_lines(t: RetailTables) -> DataFrame:
+    """Each returned line's order and product, its return rows and refunds."""
+    return t.shared("returned_lines", lambda: _build_returned_lines(t))
+
+
+def _build_returned_lines(t: RetailTables) -> DataFrame:
+    lines = t.order_items.select("order_item_id", "order_id", "product_id")
+    per_line = t.item_returns.groupBy("order_item_id").agg(
+        count_rows().alias("returns"), F.sum("refund_amount").alias("refunds")
+    )
+    return per_line.join(lines, "order_item_id", "inner")
 
 
 def refunds_per_order(t: RetailTables) -> DataFrame:
@@ -50,12 +73,8 @@ def refunds_per_order(t: RetailTables) -> DataFrame:
 
 
 def _build_refunds_per_order(t: RetailTables) -> DataFrame:
-    lines = t.order_items.select("order_item_id", "order_id")
-    per_line = t.item_returns.groupBy("order_item_id").agg(
-        count_rows().alias("returns"), F.sum("refund_amount").alias("refunds")
-    )
     return (
-        per_line.join(lines, "order_item_id", "inner")
+        returned_lines(t)
         .groupBy("order_id")
         .agg(F.sum("returns").alias("returns"), F.sum("refunds").alias("refunds"))
     )
@@ -67,12 +86,8 @@ def returns_per_product(t: RetailTables) -> DataFrame:
 
 
 def _build_returns_per_product(t: RetailTables) -> DataFrame:
-    lines = t.order_items.select("order_item_id", "product_id")
-    per_line = t.item_returns.groupBy("order_item_id").agg(
-        count_rows().alias("returns"), F.sum("refund_amount").alias("refunds")
-    )
     return (
-        per_line.join(lines, "order_item_id", "inner")
+        returned_lines(t)
         .groupBy("product_id")
         .agg(F.sum("returns").alias("returns"), F.sum("refunds").alias("refunds"))
     )

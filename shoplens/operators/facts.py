@@ -15,6 +15,7 @@ from shoplens.functions.measures import count_rows, money, month_label, rounded_
 from shoplens.functions.sqltext import sql_ratio, sql_signed
 from shoplens.operators.common import (
     line_totals_per_order,
+    order_totals,
     refunds_per_order,
     returns_per_product,
     sales_per_product,
@@ -38,6 +39,11 @@ def shipments_per_order(t: RetailTables) -> DataFrame:
 
 def order_measures(t: RetailTables, with_shipments: bool = True) -> DataFrame:
     """Every order header with its revenue, discounts, lines, units, return rows, refunds and shipping times."""
+    out = t.shared("order_measures", lambda: _build_order_measures(t, with_shipments))
+    return out if with_shipments else out.drop("first_shipped_at", "last_delivered_at")
+
+
+def _build_order_measures(t: RetailTables, with_shipments: bool) -> DataFrame:
     out = (
         t.order_headers.select(*ORDER_COLUMNS)
         .join(line_totals_per_order(t), "order_id", "left")
@@ -272,8 +278,7 @@ def segment_channel_revenue(t: RetailTables) -> DataFrame:
     joined, so a heavy account arrives as a handful of rows.
     """
     per_customer = (
-        t.order_headers.select("order_id", "customer_id", "sales_channel")
-        .join(line_totals_per_order(t).select("order_id", "net_revenue"), "order_id", "left")
+        order_totals(t)
         .groupBy("customer_id", "sales_channel")
         .agg(count_rows().alias("orders"), F.sum("net_revenue").alias("revenue"))
     )
@@ -300,9 +305,9 @@ GROUP BY c.segment, o.sales_channel
 def cohort_revenue_retention(t: RetailTables) -> DataFrame:
     """Revenue per first-order cohort and month, with cumulative revenue per cohort customer."""
     per_customer_month = (
-        t.order_headers.where(F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id", month_label("order_datetime").alias("activity_month"))
-        .join(line_totals_per_order(t).select("order_id", "net_revenue"), "order_id", "left")
+        order_totals(t)
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", month_label("order_datetime").alias("activity_month"), "net_revenue")
         .groupBy("customer_id", "activity_month")
         .agg(F.sum("net_revenue").alias("revenue"))
         .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_id")))

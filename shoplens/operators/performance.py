@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.measures import money, month_label, pct, r2
 from shoplens.functions.ranking import global_rank_desc
 from shoplens.functions.sqltext import sql_money, sql_pct
-from shoplens.operators.common import catalogue_sales, line_totals_per_order
+from shoplens.operators.common import catalogue_sales, order_revenue_base
 from shoplens.sources.tables import RetailTables
 
 # How many revenue levels per category the top-products report keeps.
@@ -109,9 +109,7 @@ FROM c
 
 def _store_lines(t: RetailTables, *keys: str) -> DataFrame:
     """Line revenue of orders with a known store, reduced per store id and ``keys``."""
-    per_order = line_totals_per_order(t).select("order_id", F.col("net_revenue").alias("revenue"))
-    headers = t.order_headers.select("order_id", "store_id", "order_datetime")
-    joined = per_order.join(headers, "order_id", "inner")
+    joined = order_revenue_base(t).select("store_id", "order_datetime", F.col("net_revenue").alias("revenue"))
     if "order_month" in keys:
         joined = joined.withColumn("order_month", month_label("order_datetime"))
     per_store = joined.groupBy("store_id", *keys).agg(F.sum("revenue").alias("revenue"))

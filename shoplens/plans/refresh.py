@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import common, facts, funnel, inventory, performance, retention, returns, revenue
-from shoplens.plans.storage import PARALLEL_WRITES, output_dir, row_counts, table_path, write_tables
+from shoplens.plans.storage import PARALLEL_WRITES, output_dir, row_counts, table_path, write_table, write_tables
 from shoplens.sources.tables import RetailTables
 
 # The reporting tables, by name, in the order they are written.
@@ -81,16 +81,25 @@ def refresh_reporting_tables(
     The per-order and per-product aggregates in :data:`SHARED_BLOCKS` are
     written once under ``_shared/`` and read back, so the order lines are
     aggregated once for the whole refresh instead of once per report, and
-    every report's lineage starts at a stored table. Up to
+    every report's lineage starts at a stored table. So is one row per order with
+    all its measures, which saves most reports the joins on order id. Up to
     ``parallel_writes`` tables are written at the same time. Each table is
     overwritten, so a rerun replaces the previous refresh.
     """
     target = output_dir(spark, target, "refresh_reporting_tables")
     tables = RetailTables.from_parquet(spark, source)
     tables.resolve_all()
+    returned = table_path(target, "_shared/returned_lines")
+    write_table(common.returned_lines(tables), returned)
+    tables = tables.with_shared(returned_lines=spark.read.parquet(returned))
     shared_paths = {name: table_path(target, f"_shared/{name}") for name in SHARED_BLOCKS}
     write_tables({name: (lambda b=build: b(tables)) for name, build in SHARED_BLOCKS.items()}, shared_paths, parallel_writes)
     tables = tables.with_shared(**{name: spark.read.parquet(path) for name, path in shared_paths.items()})
+    measured = table_path(target, "_shared/order_measures")
+    write_table(facts.order_measures(tables), measured)
+    measures = spark.read.parquet(measured)
+    with_lines = measures.where("lines IS NOT NULL").select(*facts.ORDER_COLUMNS, "net_revenue", "total_discount", "lines", "units")
+    tables = tables.with_shared(order_measures=measures, order_totals=measures, order_refunds=measures, order_revenue_base=with_lines)
     written = {name: table_path(target, name) for name in REPORTS}
     write_tables({name: (lambda r=report: r(tables)) for name, report in REPORTS.items()}, written, parallel_writes)
     return row_counts(spark, written, "rows")
