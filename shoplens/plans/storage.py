@@ -61,6 +61,12 @@ def row_counts(spark: SparkSession, paths: dict[str, str], column: str = "rows")
     )
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its storage and, if it was relative, the folder that it starts from."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(folder).toString()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str] | None:
     """Names of what lies directly in the folder ``path``, on any storage Spark can reach; None if it doesn't exist."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
