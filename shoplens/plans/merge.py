@@ -22,6 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.measures import month_label
 from shoplens.operators.facts import order_facts
 from shoplens.plans.storage import folder_names, full_path
 from shoplens.sources.schemas import SCHEMAS
@@ -64,12 +65,14 @@ class OrderFactsStore:
             "touched": "order_id bigint, lines_gone array<bigint>",
             "facts": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in empty.schema),
         }
-        stored = folder_names(self.spark, self._folder) or []
+        stored = (folder_names(self.spark, self._folder) or []) + (folder_names(self.spark, self.root) or [])
         for name, by in BUCKETS_BY.items():
-            location = os.path.join(self._folder, name).replace("\\", "\\\\").replace("'", "\\'")
+            # Facts lie by month, so a merge leaves the files of other months alone.
+            month, part = (", order_month string", "order_month") if name == "facts" else ("", "version")
+            location = os.path.join(self.root if name == "facts" else self._folder, name).replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._prefix}{name} ({columns[name]}, version bigint) USING parquet OPTIONS (compression 'zstd') "
-                f"PARTITIONED BY (version) CLUSTERED BY ({by}) INTO {self.parts} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE IF NOT EXISTS {self._prefix}{name} ({columns[name]}, version bigint{month}) USING parquet OPTIONS (compression 'zstd') "
+                f"PARTITIONED BY ({part}) CLUSTERED BY ({by}) INTO {self.parts} BUCKETS LOCATION '{location}'"
             )
             if name in stored:
                 self.spark.catalog.recoverPartitions(f"{self._prefix}{name}")
@@ -90,7 +93,7 @@ class OrderFactsStore:
     def current(self) -> DataFrame:
         """The current order fact table."""
         self._open()
-        return self._newest(self._stored("facts"), "order_id")
+        return self._newest(self._stored("facts").drop("order_month"), "order_id")
 
     def merge(self, batch_id: int, batch: RetailTables) -> None:
         """Merge one batch. Of two versions of a row that of the greater ``batch_id`` counts, whichever is merged first."""
@@ -110,8 +113,9 @@ class OrderFactsStore:
             shipments=self._stored("shipments").join(ids, "order_id", "left_semi"),
         )
         recomputed = order_facts(tables.with_shared(refunds_per_order=self._refunds(ids)))
-        merges = [int(n.removeprefix("version=")) for n in folder_names(self.spark, os.path.join(self._folder, "facts")) or [] if n.startswith("version=")]
-        self._store("facts", max(merges, default=-1) + 1, recomputed)
+        last = self._stored("facts").agg(F.max("version")).first()[0]
+        numbered = recomputed.withColumn("version", F.lit(0 if last is None else last + 1).cast("bigint"))
+        numbered.withColumn("order_month", month_label("order_datetime")).write.insertInto(f"{self._prefix}facts")
 
     def _in_buckets(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` dealt out so that one task writes each bucket of ``name``."""
