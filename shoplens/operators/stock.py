stock_age_report: add up outflows by unit instead of once more by time

Symptom: stock_age_report stored the known stock of all movements, read it three times and ran a separate running total over the outflows.
Evidence: 2.4 million rows read in 10 scans for 240,000 movements, with 18 exchanges, 61 MB shuffled and 17 CPU seconds.
Fix: receipts and outflows come from one pass over the known stock, which no longer has to be stored; the moments of outflows are added up in the pass that follows units. Outflows dated before 1970 now give the right mean too.
Effect: at 1 GB of input CPU 1201 -> 1046 s, shuffle 6.08 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.64 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 877 -> 810 MB; at 6 GB of input CPU 4637 -> 3829 s, shuffle 31.24 -> 25.51 GB, spill 0.00 -> 0.00 GB, read 25.37 -> 16.15 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1216 -> 964 s, shuffle 5.77 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.64 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 877 -> 793 MB.

@@ -94,21 +94,18 @@ def stock_age_report(t: RetailTables, keep: Keep = _recomputed) -> DataFrame:
     one before several times; ``keep`` can store them, so that none is repeated.
     """
     moves = with_known_stock(t.inventory_movements.select("movement_id", *_PAIR, F.col("movement_datetime").alias("at"), signed_delta().alias("signed")), keep)
-    moves = moves.withColumn("matched", F.greatest(F.col("stock_before") - F.col("stock"), F.lit(0))).withColumn("unit", F.col("all_in") - F.col("stock"))
-    # The moments at which units left, added up unit by unit. They need more than 64 bits.
-    moves = moves.withColumn("moment", microseconds("at")).withColumn("spent", F.col("matched").cast("decimal(18,0)") * F.col("moment").cast("decimal(20,0)"))
-    moves = keep("known_stock", moves)
-
-    left = moves.where("matched > 0").select(*_PAIR, "at", "movement_id", "unit", "spent", "moment", "day")
-    left = with_running(left, *_BY_TIME, {"total": ("sum", "spent")})
-    left = left.select(*_PAIR, "unit", F.col("unit").alias("gone"), "total", F.col("moment").alias("next"))
-    received = moves.where("into > 0")
-    receipt = F.struct("movement_id", "at", "into", "moment").alias("receipt")
-    edges = received.select(*_PAIR, receipt, F.explode(F.array(F.struct((F.col("all_in") - F.col("into")).alias("unit"), F.lit(-1).alias("side")), F.struct(F.col("all_in").alias("unit"), F.lit(1).alias("side")))).alias("edge"))
-    edges = edges.select(*_PAIR, "receipt", "edge.unit", "edge.side")
-    events = edges.unionByName(left, allowMissingColumns=True).withColumn("stretch", F.floor(F.col("unit") / UNITS_PER_BUCKET)).withColumn("is_edge", F.col("side").isNotNull())
+    moves = moves.withColumn("matched", F.greatest(F.col("stock_before") - F.col("stock"), F.lit(0))).where("into > 0 OR matched > 0").withColumn("moment", microseconds("at"))
+    # A row either brings units in or takes them out. A receipt has an edge before its first unit and one after its last. Any other row is an outflow, at the number of its last unit.
+    edges = F.when(F.col("into") > 0, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(None).cast("int")))
+    moves = moves.select("*", F.explode(edges).alias("side")).withColumn("is_edge", F.col("side").isNotNull())
+    unit = F.when(F.col("side") == -1, F.col("all_in") - F.col("into")).when(F.col("side") == 1, F.col("all_in")).otherwise(F.col("all_in") - F.col("stock"))
+    # The moments at which units left, to be added up unit by unit. They need more than 64 bits.
+    spent = F.col("matched").cast("decimal(18,0)") * F.col("moment").cast("decimal(20,0)")
+    receipt = F.when(F.col("is_edge"), F.struct("movement_id", "at", "into", "moment")).alias("receipt")
+    outflow = (F.when(~F.col("is_edge"), c).alias(name) for name, c in {"gone": F.col("unit"), "spent": spent, "next": F.col("moment")}.items())
+    events = moves.withColumn("unit", unit).select(*_PAIR, "unit", "side", "is_edge", F.floor(F.col("unit") / UNITS_PER_BUCKET).alias("stretch"), receipt, *outflow)
     by_unit = (_PAIR, "stretch", ["unit", "is_edge"])
-    events = with_running(keep("events", events), *by_unit, {"gone_before": ("max", "gone"), "total_before": ("max", "total")}, later={"next_left": ("min", "next")}).where("is_edge")
+    events = with_running(keep("events", events), *by_unit, {"gone_before": ("max", "gone"), "total_before": ("sum", "spent")}, later={"next_left": ("min", "next")}).where("is_edge")
     # Up to an edge, units left at known moments; past the last outflow nothing more did.
     gone = F.coalesce("gone_before", F.lit(0))
     reached = F.when(F.col("next_left").isNull(), gone).otherwise(F.col("unit"))

@@ -5,6 +5,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from shoplens.functions.running import with_running
 from shoplens.operators import inventory, stock
 from shoplens.sources.tables import RetailTables
 from tests.builders import header, line, tables
@@ -71,6 +72,29 @@ def test_no_step_of_the_stock_age_report_repeats_another(spark):
     assert len(steps) > 3 and max(windows) <= 8, windows
 
 
+def test_the_stock_age_report_reads_known_stock_once_and_adds_up_by_time_and_by_unit(spark, monkeypatch):
+    passes, kept = [], []
+    monkeypatch.setattr(stock, "with_running", lambda df, keys, bucket, *rest, **more: passes.append(bucket) or with_running(df, keys, bucket, *rest, **more))
+
+    def keep(name, df):
+        kept.append(name)
+        return df.localCheckpoint()
+
+    stock.stock_age_report(tables(spark, inventory_movements=random_moves(3, 50)), keep)
+    # Balances and their lowest point by time, then receipts and outflows by unit.
+    assert passes == ["day", "day", "stretch"] and kept == ["movements", "balances", "events"]
+
+
+def test_stock_age_of_odd_rows_and_of_moments_before_1970(spark):
+    old = dt.datetime(1969, 12, 1)
+    day = dt.timedelta(days=1)
+    rows = [(1, 1, 1, old, "inbound", 4), (2, 1, 1, old + day, "sale", 1), (3, 1, 1, old + 3 * day, "sale", 2)]
+    odd = [(4, None, 1, old, "inbound", 5), (5, 1, None, old, "inbound", 5), (6, 1, 1, None, "inbound", 1), (7, 1, 1, old + day, "inbound", None), (8, 2, 1, old, "inbound", 0)]
+    got = stock.stock_age_report(tables(spark, inventory_movements=rows + odd + rows)).collect()
+    # The unit that came at an unknown time has no row of its own, but leaves first.
+    assert [tuple(r) for r in got] == [(1, 1, 1, old, 4, 2, pytest.approx(3))]
+
+
 def test_stock_change_at_sale_equals_a_plain_search(spark):
     rng = random.Random(3)
     rows = random_moves(4)
