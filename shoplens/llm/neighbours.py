@@ -185,17 +185,22 @@ def _walk(queries: DataFrame, nodes: DataFrame, kind: type, graph: DataFrame, st
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            beams = []
-            for query, beam, found in zip(_points(batch["vector"], kind) if len(batch) else [], batch["beam"].to_pylist(), batch["found"], strict=True):
-                best = {b["id"]: (b["likeness"], b["done"]) for b in beam or []}
+            best = []
+            for query, beam, found in zip(_points(batch["vector"], kind) if len(batch) else [], batch["beam"], batch["found"], strict=True):
+                seen = [(np.zeros(0), np.zeros(0, np.int64), np.zeros(0, bool))]
+                if beam.is_valid:
+                    seen.append(tuple(beam.values.field(c).to_numpy(zero_copy_only=False) for c in ("likeness", "id", "done")))
                 if found.is_valid and len(found.values):
                     # Without the added component; summed row by row, so a pair's value never depends on the others.
                     likeness = (_points(found.values.field("vector"), kind)[:, :-1] * query[:-1]).sum(1)
-                    for k, x in zip(found.values.field("id").to_pylist(), likeness.tolist(), strict=True):
-                        best.setdefault(k, (x, False))
-                ranked = sorted(best.items(), key=lambda b: (-b[1][0], b[0]))[:BEAM]
-                beams.append([{"likeness": x, "id": k, "done": done} for k, (x, done) in ranked])
-            yield pa.record_batch([batch["query"], batch["vector"], pa.array(beams, pa.list_(pa.struct({"likeness": pa.float64(), "id": pa.int64(), "done": pa.bool_()})))], names=["query", "vector", "beam"])
+                    seen.append((likeness, found.values.field("id").to_numpy(), np.zeros(len(likeness), bool)))
+                likeness, ids, done = map(np.concatenate, zip(*seen, strict=True))
+                order = np.lexsort((ids, -likeness))[:BEAM]
+                best.append((likeness[order], ids[order], done[order]))
+            offsets = np.cumsum([0, *(len(ids) for _, ids, _ in best)]).astype(np.int32)
+            columns = [pa.array(np.concatenate(c)) for c in zip(*best, strict=True)] or [pa.array([], t) for t in (pa.float64(), pa.int64(), pa.bool_())]
+            beams = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, names=["likeness", "id", "done"]))
+            yield pa.record_batch([batch["query"], batch["vector"], beams], names=["query", "vector", "beam"])
 
     state, asked = queries.withColumn("beam", F.lit(None).cast(beam_type)), starts
     vectors = nodes.select(F.col("node").alias("id"), "vector")

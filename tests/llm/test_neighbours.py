@@ -50,3 +50,9 @@ def test_few_rows_and_none(spark):
     got = nearest(table, F.col("id") == 0).orderBy("rank").collect()
     assert [(r["rank"], r.vec_id, r.score) for r in got] == [(1, 2, 1.0), (2, 1, 0.5)]
     assert nearest(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_equal_scores_go_by_id(spark):
+    rows = [(0, [1.0, 0.0]), *((i, [0.5, i / 8]) for i in range(30, 0, -1))]
+    got = nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("id") == 0, 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 0.5) for i in range(1, 6)]
